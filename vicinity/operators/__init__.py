@@ -10,7 +10,7 @@ from .sampling import (
 from .ordering import dense_positions
 from .folds import assign_folds, inclusive_range_folds, fold_training_rows
 from .scaling import fit_minmax, minmax_long, apply_minmax
-from .neighbors import pairwise_distances, nearest_neighbors, majority_vote, sweep_votes, classify
+from .neighbors import NeighborIndex, build_index, pairwise_distances, nearest_neighbors, majority_vote, sweep_votes, classify
 from .metrics import align_predictions, confusion_counts, class_report, accuracy_summary
 
 __all__ = [
@@ -26,6 +26,8 @@ __all__ = [
     "fit_minmax",
     "minmax_long",
     "apply_minmax",
+    "NeighborIndex",
+    "build_index",
     "pairwise_distances",
     "nearest_neighbors",
     "majority_vote",

@@ -42,7 +42,7 @@ def inclusive_range_folds(df: DataFrame, folds: int, id_col: str = "id", fold_co
         F.sequence(F.lit(0), F.lit(folds - 1)),
         lambda i: (F.col(id_col) >= i * F.lit(w)) & (F.col(id_col) <= (i + 1) * F.lit(w)),
     )
-    return df.withColumn(fold_col, F.explode(member).cast("int"))
+    return df.withColumn(fold_col, F.explode(member))
 
 
 def fold_training_rows(
@@ -58,10 +58,10 @@ def fold_training_rows(
     if test_folds is None:
         own = F.col(fold_col)
         trains = F.filter(all_folds, lambda i: i != own)
-        return rows.withColumn(fold_col, F.explode(trains).cast("int"))
+        return rows.withColumn(fold_col, F.explode(trains))
     tested = test_folds.groupBy(id_col).agg(F.collect_set(fold_col).alias("_tested"))
     joined = rows.join(tested, on=id_col, how="left")
     trains = F.filter(
         all_folds, lambda i: F.coalesce(~F.array_contains(F.col("_tested"), i), F.lit(True))
     )
-    return joined.withColumn(fold_col, F.explode(trains).cast("int")).drop("_tested")
+    return joined.withColumn(fold_col, F.explode(trains)).drop("_tested")

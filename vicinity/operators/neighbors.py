@@ -34,6 +34,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -138,9 +139,54 @@ def _pick_pivots(train_r: DataFrame, by: Sequence[str], n_pivots: int, seed: int
     return {key: np.array([v for _, v in sorted(items)], dtype=np.float64) for key, items in found.items()}
 
 
-def nearest_neighbors(
+@dataclass
+class NeighborIndex:
+    """Training rows arranged for repeated exact k-nearest searches.
+
+    Built once by :func:`build_index` (dedupe, pivots, cells and their summary);
+    :meth:`search` then plans the pruned join for any query table, so a stream
+    can classify each micro-batch against the same prepared training rows.
+    """
+
+    by: list
+    k: int
+    dims: int
+    cells: dict
+    rows: DataFrame  # by, _cell, _sub, neighbor_id, neighbor_label, _tf
+    broadcastable: bool
+
+    def search(self, query: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
+        """The k nearest indexed rows of every query row: by, id, rank, neighbor_id, neighbor_label, distance."""
+        by, dims, k = self.by, self.dims, self.k
+        q = _spread(query.select(*by, F.col(id_col).alias("id"), F.col(features_col).alias("_qf")))
+        block_schema = StructType(
+            q.schema.fields
+            + [
+                StructField("_R", DoubleType(), False),
+                StructField("_cell", IntegerType(), False),
+                StructField("_sub", IntegerType(), False),
+            ]
+        )
+        q_blocks = q.mapInArrow(candidate_blocks(by, self.cells, dims, k), block_schema)
+        t_side = F.broadcast(self.rows) if self.broadcastable else self.rows
+        pairs = q_blocks.join(t_side, on=[*by, "_cell", "_sub"], how="inner")
+        pairs = pairs.select(
+            *by, "id", "neighbor_id", "neighbor_label", euclidean(F.col("_qf"), F.col("_tf"), dims).alias("distance"), "_R"
+        ).where(F.col("distance") <= F.col("_R"))
+        rank_w = Window.partitionBy(*by, "id").orderBy("distance", "neighbor_id")
+        return (
+            pairs.withColumn("rank", F.row_number().over(rank_w))
+            .where(F.col("rank") <= k)
+            .select(*by, "id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "distance")
+        )
+
+    def release(self) -> None:
+        """Drop the cached training rows."""
+        self.rows.unpersist()
+
+
+def build_index(
     train: DataFrame,
-    query: DataFrame,
     k: int,
     dims: int,
     by: Sequence[str] = (),
@@ -152,22 +198,11 @@ def nearest_neighbors(
     block_rows: int = 4096,
     broadcast_bytes: int = 64 * 1024 * 1024,
     seed: int = 17,
-) -> DataFrame:
-    """The k nearest training rows of every query row, exactly, within each group of ``by``.
-
-    ``train`` has ``by`` columns, id, features and label; ``query`` has ``by``
-    columns, id and features. Ranking is by Euclidean distance, then by the lower
-    training id. The result has one row per kept pair: ``by`` columns, id, rank
-    (1 = nearest), neighbor_id, neighbor_label, distance. A group with fewer than
-    k training rows returns all of them.
-    """
+) -> NeighborIndex:
+    """Prepare ``train`` (by, id, features, label) for exact k-nearest searches within groups of ``by``."""
     if k < 1:
         raise ValueError("k must be at least 1")
     by = list(by)
-
-    def dist_to(a: Column, b: Column) -> Column:
-        return euclidean(a, b, dims)
-
     base = _spread(
         train.select(*by, F.col(id_col).alias("_id"), F.col(label_col).alias("_lab"), F.col(features_col).alias("_f"))
     )
@@ -195,6 +230,7 @@ def nearest_neighbors(
     )
     stats = train_c.groupBy(*by, "_cell").agg(F.count(F.lit(1)).alias("_n"), F.max("_dc").alias("_rad"))
     summary = stats.join(kth, on=[*by, "_cell"], how="left").collect()
+    train_r.unpersist()
 
     cells: dict[tuple, dict] = {}
     for key, pv in pivots.items():
@@ -215,37 +251,37 @@ def nearest_neighbors(
         c["nsub"][j] = max(1, math.ceil(row["_n"] / block_rows))
     c_sub = _per_group(by, {key: [int(v) for v in c["nsub"]] for key, c in cells.items()}, "array<int>")
 
-    train_b = train_c.withColumn(
+    rows = train_c.withColumn(
         "_sub", F.pmod(F.xxhash64(F.col("_id")), F.element_at(c_sub, F.col("_cell") + 1)).cast("int")
     ).select(
         *by, "_cell", "_sub", F.col("_id").alias("neighbor_id"), F.col("_lab").alias("neighbor_label"), F.col("_f").alias("_tf")
     )
+    total_rows = sum(counts.values())
+    return NeighborIndex(by, k, dims, cells, rows, total_rows * (8 * dims + 64) <= broadcast_bytes)
 
-    q = _spread(query.select(*by, F.col(id_col).alias("id"), F.col(features_col).alias("_qf")))
-    block_schema = StructType(
-        q.schema.fields
-        + [
-            StructField("_R", DoubleType(), False),
-            StructField("_cell", IntegerType(), False),
-            StructField("_sub", IntegerType(), False),
-        ]
-    )
-    q_blocks = q.mapInArrow(candidate_blocks(by, cells, dims, k), block_schema)
 
-    total_rows = sum(counts.values())
-    row_bytes = 8 * dims + 64
-    t_side = F.broadcast(train_b) if total_rows * row_bytes <= broadcast_bytes else train_b
-    pairs = q_blocks.join(t_side, on=[*by, "_cell", "_sub"], how="inner")
-    pairs = pairs.select(
-        *by, "id", "neighbor_id", "neighbor_label", dist_to(F.col("_qf"), F.col("_tf")).alias("distance"), "_R"
-    ).where(F.col("distance") <= F.col("_R"))
-
-    rank_w = Window.partitionBy(*by, "id").orderBy("distance", "neighbor_id")
-    return (
-        pairs.withColumn("rank", F.row_number().over(rank_w))
-        .where(F.col("rank") <= k)
-        .select(*by, "id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "distance")
-    )
+def nearest_neighbors(
+    train: DataFrame,
+    query: DataFrame,
+    k: int,
+    dims: int,
+    by: Sequence[str] = (),
+    id_col: str = "id",
+    label_col: str = "label",
+    features_col: str = "features",
+    **options,
+) -> DataFrame:
+    """The k nearest training rows of every query row, exactly, within each group of ``by``.
+
+    ``train`` has ``by`` columns, id, features and label; ``query`` has ``by``
+    columns, id and features. Ranking is by Euclidean distance, then by the lower
+    training id. The result has one row per kept pair: ``by`` columns, id, rank
+    (1 = nearest), neighbor_id, neighbor_label, distance. A group with fewer than
+    k training rows returns all of them. ``options`` tune the index (see
+    :func:`build_index`).
+    """
+    index = build_index(train, k, dims, by, id_col=id_col, label_col=label_col, features_col=features_col, **options)
+    return index.search(query, id_col=id_col, features_col=features_col)
 
 
 def majority_vote(neighbors: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -379,3 +379,32 @@ def funding_metric_curve_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "curves")
     write_curve_files(_sweep(export_lines(spark, data_dir)), folder)
     return read_curve_files(spark, folder)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def arrival_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines that are not valid company rows, once per line, with reason and first arrival."""
+    from ..streaming.arrivals import arrival_quarantine as quarantine
+
+    return quarantine(read_table(spark, data_dir, "funding_arrivals"))
+
+
+def main_classifier(lines: DataFrame):
+    """The main run's training rows, scaled and indexed for streaming classification.
+
+    Returns a :class:`~vicinity.streaming.arrivals.StreamClassifier` holding the
+    neighbour index and the training min-max statistics.
+    """
+    from ..operators.neighbors import build_index
+    from ..streaming.arrivals import StreamClassifier
+
+    s = train_test_split(sample(lines), TRAIN_FRACTION, SPLIT_SEED)
+    train = s.where(F.col("split") == "train").select("id", "features", "label")
+    stats = fit_minmax(train, DIMS)
+    row = stats.first()
+    if row is None or row["n_rows"] == 0:
+        raise EmptyTrainingError("the training set is empty")
+    index = build_index(apply_minmax(train, stats, DIMS), K, DIMS)
+    return StreamClassifier(index, [float(v) for v in row["lo"]], [float(v) for v in row["hi"]])
