@@ -1,8 +1,11 @@
 """Distance expressions over fixed-length ``array<double>`` feature columns.
 
-The sums are unrolled over the positions in feature order, so they stay plain
-arithmetic that Catalyst folds and Spark compiles, and they add the squared
-differences in the same order as any other exact implementation.
+Both forms add the squared differences left to right in feature order, so they
+round identically to each other and to any other exact implementation. Up to
+``UNROLL_LIMIT`` positions the sum is unrolled into plain arithmetic that Spark
+compiles into the surrounding stage. Wider vectors use one ``zip_with`` and
+``aggregate`` pair: fully unrolled code for them grows past the size the JVM
+compiles to machine code, which makes the whole fused stage slow.
 """
 
 from __future__ import annotations
@@ -10,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Widest vector whose expressions are written out position by position.
+UNROLL_LIMIT = 16
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,6 +26,9 @@ def squared_euclidean(a: Column | str, b: Column | str, dims: int) -> Column:
     if dims < 1:
         raise ValueError("dims must be at least 1")
     a, b = _col(a), _col(b)
+    if dims > UNROLL_LIMIT:
+        squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+        return F.aggregate(squares, F.lit(0.0), lambda acc, t: acc + t)
     total = None
     for i in range(dims):
         d = a[i] - b[i]

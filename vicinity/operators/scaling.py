@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.vectors import UNROLL_LIMIT
+
 
 def fit_minmax(train: DataFrame, dims: int, by: Sequence[str] = (), features_col: str = "features") -> DataFrame:
     """One row per group: ``lo`` and ``hi`` arrays of each position's minimum and maximum.
@@ -15,6 +17,8 @@ def fit_minmax(train: DataFrame, dims: int, by: Sequence[str] = (), features_col
     the shuffle), so a fit is a single pass over the training rows.
     """
     f = F.col(features_col)
+    if dims > UNROLL_LIMIT:
+        return _fit_minmax_long_form(train, dims, by, f)
     aggs = [F.min(f[i]).alias(f"_lo{i}") for i in range(dims)]
     aggs += [F.max(f[i]).alias(f"_hi{i}") for i in range(dims)]
     grouped = train.groupBy(*by).agg(*aggs, F.count(F.lit(1)).alias("n_rows"))
@@ -26,6 +30,30 @@ def fit_minmax(train: DataFrame, dims: int, by: Sequence[str] = (), features_col
     )
 
 
+def _fit_minmax_long_form(train: DataFrame, dims: int, by: Sequence[str], f: Column) -> DataFrame:
+    """Wide vectors: one (position, value) row per element, min/max per position.
+
+    The per-position aggregate is combined map-side, so the shuffle carries at
+    most ``dims`` rows per group and task; the packed arrays are ``dims`` long.
+    """
+    keys = list(by) or ["_all"]
+    base = train if by else train.withColumn("_all", F.lit(0))
+    per_pos = (
+        base.select(*keys, F.posexplode(f).alias("_pos", "_x"))
+        .groupBy(*keys, "_pos")
+        .agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    )
+    packed = per_pos.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_pos", "_lo", "_hi"))).alias("_s"))
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    out = counts.join(packed, on=keys, how="left").select(
+        *keys,
+        F.transform("_s", lambda s: s["_lo"]).alias("lo"),
+        F.transform("_s", lambda s: s["_hi"]).alias("hi"),
+        "n_rows",
+    )
+    return out if by else out.drop("_all")
+
+
 def minmax_long(stats: DataFrame, dims: int, by: Sequence[str] = ()) -> DataFrame:
     """The fitted statistics as one row per (group, pos): pos, lo, hi."""
     return stats.select(*by, F.posexplode(F.arrays_zip("lo", "hi")).alias("pos", "_s")).select(
@@ -34,6 +62,13 @@ def minmax_long(stats: DataFrame, dims: int, by: Sequence[str] = ()) -> DataFram
 
 
 def _scaled(features: Column, lo: Column, hi: Column, dims: int) -> Column:
+    if dims > UNROLL_LIMIT:
+        return F.transform(
+            features,
+            lambda x, i: F.when(F.element_at(hi, i + 1) == F.element_at(lo, i + 1), F.lit(0.0)).otherwise(
+                (x - F.element_at(lo, i + 1)) / (F.element_at(hi, i + 1) - F.element_at(lo, i + 1))
+            ),
+        )
     parts = []
     for i in range(dims):
         span = hi[i] - lo[i]
