@@ -313,3 +313,22 @@ def test_csv_split_agrees_with_the_csv_module(spark):
     got = [r["f"] for r in df.orderBy("i").select(csv_split("line").alias("f")).collect()]
     want = [next(csv.reader([s])) or [""] for s in lines]
     assert got == want
+
+
+def _lookahead_split(line):
+    """Split at each comma followed by an even number of double quotes, then unquote."""
+    out, start = [], 0
+    for i, ch in enumerate(line):
+        if ch == "," and line.count('"', i + 1) % 2 == 0:
+            out.append(line[start:i])
+            start = i + 1
+    out.append(line[start:])
+    return [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f for f in out]
+
+
+def test_csv_split_follows_the_quote_parity_rule_on_malformed_lines(spark):
+    # Made-up malformed lines: odd quote counts, stray quotes and the marker character.
+    lines = ['a"b,c', '"x,y', 'p,"q,r",s"', '"""', ',,"', 'a""b,c', ",", 'x,"y,z', "m\u0001n,o", '"a,b",c,"d""e"']
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = [r["f"] for r in df.orderBy("i").select(csv_split("line").alias("f")).collect()]
+    assert got == [_lookahead_split(s) for s in lines]

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 # linear in the rest of the line.
 FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
+# The same rule in one left-to-right pass, for lines with an even number of quotes
+# (then "even after" and "even before" agree): each match is one field (runs of
+# plain characters and whole quoted segments) and the comma that ends it, and \G
+# makes every match start where the previous one ended. The comma is replaced by
+# FIELD_MARK, on which the line is then split.
+FIELD_AND_COMMA = '\\G((?:[^,"]|"[^"]*+")*+),'
+FIELD_MARK = "\u0001"
+
 # A decimal or exponent number, optionally signed: 12, -5, 1.5, .5, 5., 1.5350E+06.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -32,8 +40,17 @@ def unquote(field: Column) -> Column:
 
 
 def csv_split(line: Column | str) -> Column:
-    """Split a CSV line into its unquoted fields; an empty line gives one empty field."""
-    raw = F.split(_col(line), FIELD_SEPARATOR, -1)
+    """Split a CSV line into its unquoted fields; an empty line gives one empty field.
+
+    A comma separates fields when an even number of double quotes follows it.
+    Lines with an even quote count (all well-formed CSV) take the linear scan;
+    the others, and lines holding the marker character, take the lookahead split.
+    """
+    text = _col(line)
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    marked = F.regexp_replace(text, FIELD_AND_COMMA, "$1" + FIELD_MARK)
+    fast = (quotes % 2 == 0) & ~text.contains(FIELD_MARK)
+    raw = F.when(fast, F.split(marked, FIELD_MARK, -1)).otherwise(F.split(text, FIELD_SEPARATOR, -1))
     return F.transform(raw, unquote)
 
 

@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..functions.vectors import euclidean
+from .layout import spread
 from .pivot_kernels import assign_cells, candidate_blocks
 
 DistanceFn = Callable[[Column, Column], Column]
@@ -49,19 +50,6 @@ DistanceFn = Callable[[Column, Column], Column]
 _MAX_SUMMARY_ENTRIES = 1_000_000
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread a table read as few partitions over the cluster's cores before per-row heavy work.
-
-    Large inputs already arrive in many partitions and are left as they are, so
-    this adds a shuffle only for small inputs.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def _group_condition(by: Sequence[str], key: tuple) -> Column:
     cond = None
     for c, v in zip(by, key):
@@ -158,7 +146,7 @@ class NeighborIndex:
     def search(self, query: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
         """The k nearest indexed rows of every query row: by, id, rank, neighbor_id, neighbor_label, distance."""
         by, dims, k = self.by, self.dims, self.k
-        q = _spread(query.select(*by, F.col(id_col).alias("id"), F.col(features_col).alias("_qf")))
+        q = spread(query.select(*by, F.col(id_col).alias("id"), F.col(features_col).alias("_qf")))
         block_schema = StructType(
             q.schema.fields
             + [
@@ -203,7 +191,7 @@ def build_index(
     if k < 1:
         raise ValueError("k must be at least 1")
     by = list(by)
-    base = _spread(
+    base = spread(
         train.select(*by, F.col(id_col).alias("_id"), F.col(label_col).alias("_lab"), F.col(features_col).alias("_f"))
     )
     # Identical vectors: only the k lowest ids of each can ever be chosen.

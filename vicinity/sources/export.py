@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import csv_split, is_blank, parse_amount, parse_number
+from ..operators.layout import spread
 from ..operators.ordering import dense_positions
 
 COMPANY_MIN_FIELDS = 34
@@ -37,10 +38,11 @@ def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     The split is produced by a one-row generator. The optimizer cannot push a
     filter on the fields below a generator, so a later filter never copies the
-    regex split into its condition: each line is split exactly once.
+    regex split into its condition: each line is split exactly once. A small
+    input is spread over the cores first, as the split is the costly step.
     """
     one = F.array(F.struct(csv_split(line_col).alias("fields")))
-    return lines.select("*", F.inline(one)).withColumn("n_fields", F.size("fields").cast("int"))
+    return spread(lines).select("*", F.inline(one)).withColumn("n_fields", F.size("fields").cast("int"))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
