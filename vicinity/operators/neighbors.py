@@ -143,10 +143,17 @@ class NeighborIndex:
     rows: DataFrame  # by, _cell, _sub, neighbor_id, neighbor_label, _tf
     broadcastable: bool
 
-    def search(self, query: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
-        """The k nearest indexed rows of every query row: by, id, rank, neighbor_id, neighbor_label, distance."""
+    def search(
+        self, query: DataFrame, id_col: str = "id", features_col: str = "features", spread_query: bool = True
+    ) -> DataFrame:
+        """The k nearest indexed rows of every query row: by, id, rank, neighbor_id, neighbor_label, distance.
+
+        With ``spread_query`` a query table read as few partitions is spread over
+        the cores first; stream micro-batches skip that check.
+        """
         by, dims, k = self.by, self.dims, self.k
-        q = spread(query.select(*by, F.col(id_col).alias("id"), F.col(features_col).alias("_qf")))
+        q = query.select(*by, F.col(id_col).alias("id"), F.col(features_col).alias("_qf"))
+        q = spread(q) if spread_query else q
         block_schema = StructType(
             q.schema.fields
             + [

@@ -33,19 +33,20 @@ def _field(fields: Column, pos: int) -> Column:
     return F.get(fields, pos)
 
 
-def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def split_lines(lines: DataFrame, line_col: str = "line", spread_input: bool = True) -> DataFrame:
     """Add ``fields`` (the unquoted CSV fields of the line) and ``n_fields``.
 
     The split is produced by a one-row generator. The optimizer cannot push a
     filter on the fields below a generator, so a later filter never copies the
-    regex split into its condition: each line is split exactly once. A small
-    input is spread over the cores first, as the split is the costly step.
+    regex split into its condition: each line is split exactly once. With
+    ``spread_input`` a small input is spread over the cores first, as the split
+    is the costly step; stream micro-batches skip that check.
     """
     one = F.array(F.struct(csv_split(line_col).alias("fields")))
-    return spread(lines).select("*", F.inline(one)).withColumn("n_fields", F.size("fields").cast("int"))
+    return (spread(lines) if spread_input else lines).select("*", F.inline(one)).withColumn("n_fields", F.size("fields").cast("int"))
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def classify_lines(lines: DataFrame, line_col: str = "line", spread_input: bool = True) -> DataFrame:
     """Split lines and tag each with ``kind`` and its parsed values.
 
     kind is 'blank' (empty after trimming), 'header' (field 0 is 'slug'), 'short'
@@ -53,7 +54,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     of fields 11, 18, 19, 32, 33 unreadable) or 'company', checked in that order.
     Company rows also get ``name``, ``features`` (six doubles) and ``label``.
     """
-    df = split_lines(lines, line_col)
+    df = split_lines(lines, line_col, spread_input)
     fields = F.col("fields")
     amount = parse_amount(_field(fields, AMOUNT_FIELD))
     numbers = [parse_number(_field(fields, p)) for p in NUMBER_FIELDS]

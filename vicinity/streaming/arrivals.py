@@ -54,7 +54,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
     """Classify collapsed lines with the export rules (kind, n_fields, name, features, label)."""
-    return classify_lines(lines)
+    return classify_lines(lines, spread_input=False)
 
 
 def arrival_quarantine(deliveries: DataFrame) -> DataFrame:
@@ -149,6 +149,8 @@ class ArrivalIngest:
         self._write(companies, self.companies_path)
         self._write(quarantined, self.quarantine_path)
         if self.classifier is not None:
+            # Classify the rows as written: the batch's own output, independent of
+            # the earlier-batch scan that produced them.
             written = (
                 spark.read.schema(COMPANY_SCHEMA)
                 .parquet(self.companies_path)
@@ -156,7 +158,7 @@ class ArrivalIngest:
             )
             keyed = written.withColumn("id", F.struct(*KEY))
             query = self.classifier.scale(keyed).select("id", "features")
-            votes = majority_vote(self.classifier.index.search(query))
+            votes = majority_vote(self.classifier.index.search(query, spread_query=False))
             preds = keyed.join(votes, on="id", how="inner").select(*KEY, "label", "prediction", "batch_id")
             self._write(preds, self.predictions_path)
         parsed.unpersist()
