@@ -1,4 +1,4 @@
-"""K-fold assignment: contiguous folds in id order, and the inclusive id ranges of the original program."""
+"""K-fold assignment: contiguous folds in id order, and inclusive raw-id ranges for the legacy scoring."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def assign_folds(df: DataFrame, folds: int, id_col: str = "id", fold_col: str =
 def inclusive_range_folds(df: DataFrame, folds: int, id_col: str = "id", fold_col: str = "fold") -> DataFrame:
     """(fold, row) memberships of the inclusive id ranges w*i <= id <= w*(i+1), w = floor(n / folds).
 
-    This is the fold rule of the original program, applied to raw ids: rows on a
+    This is the fold rule of the legacy scoring, applied to raw ids: rows on a
     boundary are tested in two folds, rows above folds*w in none, and a fold may be
     empty. Each row is matched against the ``folds`` ranges by an expression, so
     the step is a narrow explode.

@@ -34,8 +34,8 @@ def make_folds(rows: DataFrame, folds: int = 5, scheme: str = "contiguous") -> F
     """Tag test and training rows per fold.
 
     ``contiguous``: folds of consecutive positions in id order, disjoint and
-    complete. ``inclusive_range``: the inclusive raw-id ranges of the original
-    program, where boundary rows are tested twice and high ids never.
+    complete. ``inclusive_range``: the inclusive raw-id ranges of the legacy
+    scoring, where boundary rows are tested twice and high ids never.
     """
     base = rows.select("id", "features", "label")
     if scheme == "contiguous":
@@ -116,10 +116,10 @@ def sweep_accuracy(predictions: DataFrame) -> DataFrame:
     ).select(F.col("neighbors").cast("int"), "accuracy", "n_folds")
 
 
-def reference_mode_sweep(
+def legacy_scoring_sweep(
     rows: DataFrame, dims: int, ks: Sequence[int] = tuple(range(1, 11)), folds: int = 5, **search
 ) -> DataFrame:
-    """The sweep as the original program scores it.
+    """The sweep under the legacy scoring, kept so older score tables can be reproduced.
 
     Inclusive raw-id folds; recall from min-max scaled features, precision and f1
     from raw features; f1 = 2PR / (P + R), NaN when P + R = 0, and a NaN fold

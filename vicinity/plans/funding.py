@@ -315,7 +315,7 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kfold_assign_inclusive_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original program's fold test sets over raw ids: (fold, id) memberships."""
+    """Inclusive raw-id fold test sets w*i <= id <= w*(i+1): (fold, id) memberships."""
     return inclusive_range_folds(sample(export_lines(spark, data_dir)).select("id"), FOLDS).select("fold", "id")
 
 
@@ -365,8 +365,8 @@ def k_sweep_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_sweep_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sweep as the original program scores it (raw-id folds, raw features for precision and f1)."""
-    return tuning.reference_mode_sweep(sample(export_lines(spark, data_dir)), DIMS, SWEEP_KS, FOLDS)
+    """The sweep under the legacy scoring (raw-id folds, raw features for precision and f1)."""
+    return tuning.legacy_scoring_sweep(sample(export_lines(spark, data_dir)), DIMS, SWEEP_KS, FOLDS)
 
 
 def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
