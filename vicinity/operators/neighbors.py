@@ -43,7 +43,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..functions.vectors import euclidean
 from .layout import spread
-from .pivot_kernels import assign_cells, candidate_blocks
+from .pivot_kernels import SLACK, assign_cells, candidate_blocks
 
 DistanceFn = Callable[[Column, Column], Column]
 
@@ -140,7 +140,7 @@ class NeighborIndex:
     k: int
     dims: int
     cells: dict
-    rows: DataFrame  # by, _cell, _sub, neighbor_id, neighbor_label, _tf
+    rows: DataFrame  # by, _cell, _sub, neighbor_id, neighbor_label, _tf, _dc
     broadcastable: bool
 
     def search(
@@ -160,11 +160,16 @@ class NeighborIndex:
                 StructField("_R", DoubleType(), False),
                 StructField("_cell", IntegerType(), False),
                 StructField("_sub", IntegerType(), False),
+                StructField("_dq", DoubleType(), False),
             ]
         )
         q_blocks = q.mapInArrow(candidate_blocks(by, self.cells, dims, k), block_schema)
         t_side = F.broadcast(self.rows) if self.broadcastable else self.rows
         pairs = q_blocks.join(t_side, on=[*by, "_cell", "_sub"], how="inner")
+        # Triangle inequality through the cell's pivot: |d(q, p) - d(t, p)| <= d(q, t),
+        # so a pair failing it is farther than R; the test needs no vector arithmetic.
+        dq, dc = F.col("_dq"), F.col("_dc")
+        pairs = pairs.where(F.abs(dq - dc) <= F.col("_R") + (dq + dc) * F.lit(SLACK))
         pairs = pairs.select(
             *by, "id", "neighbor_id", "neighbor_label", euclidean(F.col("_qf"), F.col("_tf"), dims).alias("distance"), "_R"
         ).where(F.col("distance") <= F.col("_R"))
@@ -249,7 +254,13 @@ def build_index(
     rows = train_c.withColumn(
         "_sub", F.pmod(F.xxhash64(F.col("_id")), F.element_at(c_sub, F.col("_cell") + 1)).cast("int")
     ).select(
-        *by, "_cell", "_sub", F.col("_id").alias("neighbor_id"), F.col("_lab").alias("neighbor_label"), F.col("_f").alias("_tf")
+        *by,
+        "_cell",
+        "_sub",
+        F.col("_id").alias("neighbor_id"),
+        F.col("_lab").alias("neighbor_label"),
+        F.col("_f").alias("_tf"),
+        "_dc",
     )
     total_rows = sum(counts.values())
     return NeighborIndex(by, k, dims, cells, rows, total_rows * (8 * dims + 64) <= broadcast_bytes)

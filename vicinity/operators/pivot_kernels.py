@@ -76,7 +76,8 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
     It computes the search radius R from three upper bounds on the k-th nearest
     distance and keeps the cells whose lower bound d_j - r_j is within R. Both
     tests carry a slack relative to the magnitudes involved, so rounding can
-    only add candidates.
+    only add candidates. Each output row also carries _dq, the query's distance
+    to the cell's pivot, for the per-row triangle test after the join.
     """
 
     def run(batches):
@@ -84,7 +85,8 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
             if batch.num_rows == 0:
                 continue
             x = _matrix(batch, "_qf", dims)
-            rows, cell_ix, sub_ix, radius = [], [], [], np.full(batch.num_rows, np.inf)
+            rows, cell_ix, sub_ix, to_pivot = [], [], [], []
+            radius = np.full(batch.num_rows, np.inf)
             for key, ix in _group_rows(batch, by).items():
                 c = cells.get(key)
                 if c is None:
@@ -115,6 +117,7 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
                 starts = np.repeat(np.cumsum(reps) - reps, reps)
                 rows.append(np.repeat(ix[qi], reps))
                 cell_ix.append(np.repeat(cj, reps).astype(np.int32))
+                to_pivot.append(np.repeat(d[qi, cj], reps))
                 sub_ix.append((np.arange(total) - starts).astype(np.int32))
                 radius[ix] = big
             if not rows:
@@ -123,7 +126,8 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
             out = batch.take(pa.array(take))
             out = out.append_column("_R", pa.array(radius[take]))
             out = out.append_column("_cell", pa.array(np.concatenate(cell_ix)))
-            yield out.append_column("_sub", pa.array(np.concatenate(sub_ix)))
+            out = out.append_column("_sub", pa.array(np.concatenate(sub_ix)))
+            yield out.append_column("_dq", pa.array(np.concatenate(to_pivot)))
 
     return run
 
