@@ -112,19 +112,46 @@ def pairwise_distances(
     return pairs.select(*by, "id", "neighbor_id", "neighbor_label", dist(F.col("_qf"), F.col("_tf")).alias("distance"))
 
 
-def _pick_pivots(train_r: DataFrame, by: Sequence[str], n_pivots: int, seed: int) -> dict[tuple, np.ndarray]:
-    """Per group, the feature vectors of the ``n_pivots`` rows with the smallest seeded id hash."""
-    order = Window.partitionBy(*by).orderBy(F.xxhash64(F.col("_id"), F.lit(seed)), F.col("_id"))
-    rows = (
-        train_r.withColumn("_pn", F.row_number().over(order) - 1)
-        .where(F.col("_pn") < n_pivots)
-        .select(*by, "_pn", "_f")
-        .collect()
-    )
-    found: dict[tuple, list] = {}
-    for row in rows:
-        found.setdefault(tuple(row[c] for c in by), []).append((row["_pn"], [float(x) for x in row["_f"]]))
-    return {key: np.array([v for _, v in sorted(items)], dtype=np.float64) for key, items in found.items()}
+def _pick_pivots(
+    train_r: DataFrame, by: Sequence[str], n_pivots: int, seed: int, counts: dict[tuple, int]
+) -> dict[tuple, np.ndarray]:
+    """Per group, the feature vectors of up to ``n_pivots`` rows with the smallest seeded id hash.
+
+    A hash threshold first keeps about 2 * n_pivots + 16 rows per group, so the
+    ranking window sees only those, even when it has no group columns. A group
+    left without any pivot (vanishingly rare) is picked again without the
+    threshold, so every group with rows has at least one.
+    """
+    h = F.xxhash64(F.col("_id"), F.lit(seed))
+    u = F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+    share = None
+    for key, n in counts.items():
+        v = F.lit(min(1.0, (2.0 * n_pivots + 16.0) / max(1, n)))
+        if not by:
+            share = v
+            break
+        cond = _group_condition(by, key)
+        share = F.when(cond, v) if share is None else share.when(cond, v)
+    if share is None:
+        return {}
+    order = Window.partitionBy(*by).orderBy(h, F.col("_id"))
+
+    def lowest(rows_in: DataFrame) -> dict[tuple, np.ndarray]:
+        rows = (
+            rows_in.withColumn("_pn", F.row_number().over(order) - 1)
+            .where(F.col("_pn") < n_pivots)
+            .select(*by, "_pn", "_f")
+            .collect()
+        )
+        found: dict[tuple, list] = {}
+        for row in rows:
+            found.setdefault(tuple(row[c] for c in by), []).append((row["_pn"], [float(x) for x in row["_f"]]))
+        return {key: np.array([v for _, v in sorted(items)], dtype=np.float64) for key, items in found.items()}
+
+    pivots = lowest(train_r.where(u < share))
+    if any(n > 0 and key not in pivots for key, n in counts.items()):
+        pivots = lowest(train_r)
+    return pivots
 
 
 @dataclass
@@ -215,7 +242,7 @@ def build_index(
     n_pivots = int(min(max_pivots, max(1, math.ceil(max_n / cell_rows))))
     if len(counts) * n_pivots * (dims + 4) > _MAX_SUMMARY_ENTRIES:
         n_pivots = max(1, _MAX_SUMMARY_ENTRIES // (max(1, len(counts)) * (dims + 4)))
-    pivots = _pick_pivots(train_r, by, n_pivots, seed)
+    pivots = _pick_pivots(train_r, by, n_pivots, seed, counts)
 
     assigned_schema = StructType(
         train_r.schema.fields + [StructField("_cell", IntegerType(), False), StructField("_dc", DoubleType(), False)]
