@@ -332,3 +332,14 @@ def test_csv_split_follows_the_quote_parity_rule_on_malformed_lines(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     got = [r["f"] for r in df.orderBy("i").select(csv_split("line").alias("f")).collect()]
     assert got == [_lookahead_split(s) for s in lines]
+
+
+def test_pivot_pick_falls_back_when_the_hash_threshold_keeps_no_row(spark):
+    from vicinity.operators.neighbors import _pick_pivots
+
+    rows = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(50)], "_id long, _f array<double>")
+    direct = _pick_pivots(rows, [], 3, 17, {(): 50})
+    # An inflated row count makes the threshold keep no row, which forces the unfiltered pick.
+    fallback = _pick_pivots(rows, [], 3, 17, {(): 10**15})
+    assert direct[()].shape == (3, 2)
+    assert np.array_equal(direct[()], fallback[()])

@@ -115,7 +115,7 @@ def pairwise_distances(
 def _pick_pivots(
     train_r: DataFrame, by: Sequence[str], n_pivots: int, seed: int, counts: dict[tuple, int]
 ) -> dict[tuple, np.ndarray]:
-    """Per group, the feature vectors of up to ``n_pivots`` rows with the smallest seeded id hash.
+    """Per group, the feature vectors of up to ``n_pivots`` rows with the smallest seeded id hash u.
 
     A hash threshold first keeps about 2 * n_pivots + 16 rows per group, so the
     ranking window sees only those, even when it has no group columns. A group
@@ -134,7 +134,8 @@ def _pick_pivots(
         share = F.when(cond, v) if share is None else share.when(cond, v)
     if share is None:
         return {}
-    order = Window.partitionBy(*by).orderBy(h, F.col("_id"))
+    # Ranking by the thresholded value itself makes the pick the same with or without the threshold.
+    order = Window.partitionBy(*by).orderBy(u, h, F.col("_id"))
 
     def lowest(rows_in: DataFrame) -> dict[tuple, np.ndarray]:
         rows = (
