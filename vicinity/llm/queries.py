@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .benchmark_overlap import benchmark_matches
+from .class_ngrams import score_documents
+from .curve_shards import shard_by_curve
 from .packing import pack_documents
 from .personal_data import BASE_KINDS, find_personal_data, fit_span_model
 from .quality_votes import base_failed, quality_verdicts
+from .repeated_passages import repeated_passages
 from .simhash_dedup import near_duplicate_groups
+from .training_order import write_training_order
+from .warc_bundles import archive_pages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +59,31 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the near-duplicate group it belongs to."""
     groups = near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each sequence of token ids lies in the shard files of a shuffled training run."""
+    return write_training_order(_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of equal row counts along a curve through language, source, length and id."""
+    placed = shard_by_curve(_table(spark, data_dir, "documents"), ["lang", "source", "n_chars", "doc_id"], shards=8)
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1
+    columns = ["shard", "slot", F.lit(None).cast("int").alias("grown_shard"), F.col("index").alias("curve_index")]
+    return placed.select("row.doc_id", size.cast("long").alias("size"), F.col("crc").alias("text_crc32"), F.lit("rows").alias("law"), *columns)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive record of every web page, as read back from the archives."""
+    return archive_pages(_table(spark, data_dir, "pages"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, small edits allowed."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under unigrams and under the class-based model."""
+    return score_documents(_table(spark, data_dir, "documents"))

@@ -18,6 +18,27 @@ MOST_KEPT = 300_000
 SLICE_BYTES = 4_000_000
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of a few megabytes, or of one longer text; null becomes empty."""
+    texts = pc.fill_null(texts, "")
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, side="right")))
+        yield texts[at:upto]
+        at = upto
+
+
+def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words between ASCII white space, each word's place among them in order, and where each text ends.
+
+    White space at either end of a text gives an empty word.
+    """
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64), np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+
+
 def _byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -64,18 +85,11 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text (null: empty), then ``end_id``."""
-        texts = pc.fill_null(texts, "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < len(texts):
-            upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, side="right")))
-            yield from self._encode(texts[at:upto], end_id)
-            at = upto
+        for part in text_slices(texts):
+            yield from self._encode(part, end_id)
 
     def _encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words, codes, ends = distinct_words(texts)
         new = [w for w in words if w not in self.words]
         if len(self.words) + len(new) > MOST_KEPT:
             new = words
@@ -83,8 +97,7 @@ class WordEncoder:
         ids = [*[self.words[w] for w in words], np.array([end_id], self.dtype).tobytes()]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype().itemsize
         starts = np.cumsum(lengths) - lengths
-        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
-        codes = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(words))
+        codes = np.insert(codes, ends, len(words))
         taken = lengths[codes]
         before = np.cumsum(taken) - taken
         flat = np.frombuffer(b"".join(ids), self.dtype)[np.repeat(starts[codes] - before, taken) + np.arange(taken.sum())]
