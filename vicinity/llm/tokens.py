@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 SIMPLE_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 #: How the tokenizer file cuts lower-case words of those characters, and the line ends put between them.
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+|\n")
-MOST_KEPT = 300_000
+MOST_KEPT = 600_000
 SLICE_BYTES = 4_000_000
 
 

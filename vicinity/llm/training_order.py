@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .scratch import Scratch, open_files
-from .tokens import word_encoder
+from .tokens import text_slices, word_encoder
 
 FEISTEL_ROUNDS = 6
 
@@ -45,7 +45,8 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int, scratch: Scratch
 
         encoder, part, at = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for ids in encoder.encode(batch["text"], end_id):
+            for texts in text_slices(batch["text"]):
+                ids = np.concatenate(list(encoder.encode(texts, end_id)))
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (part, at, len(ids), ids.tobytes())], names=["part", "at", "size", "ids"])
                 at += len(ids)
 
