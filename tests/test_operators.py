@@ -315,23 +315,62 @@ def test_csv_split_agrees_with_the_csv_module(spark):
     assert got == want
 
 
-def _lookahead_split(line):
-    """Split at each comma followed by an even number of double quotes, then unquote."""
-    out, start = [], 0
-    for i, ch in enumerate(line):
-        if ch == "," and line.count('"', i + 1) % 2 == 0:
-            out.append(line[start:i])
-            start = i + 1
-    out.append(line[start:])
-    return [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f for f in out]
-
-
-def test_csv_split_follows_the_quote_parity_rule_on_malformed_lines(spark):
-    # Made-up malformed lines: odd quote counts, stray quotes and the marker character.
-    lines = ['a"b,c', '"x,y', 'p,"q,r",s"', '"""', ',,"', 'a""b,c', ",", 'x,"y,z', "m\u0001n,o", '"a,b",c,"d""e"']
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
-    got = [r["f"] for r in df.orderBy("i").select(csv_split("line").alias("f")).collect()]
-    assert got == [_lookahead_split(s) for s in lines]
+def test_csv_split_reads_a_quote_that_never_closes_as_a_plain_character(spark):
+    # Made-up malformed lines: odd quote counts, stray quotes and a control character.
+    lines = {
+        'a,b,"c': ["a", "b", '"c'],
+        'a"b,c': ['a"b', "c"],
+        'p,"q,r",s"': ["p", "q,r", 's"'],
+        'x,"y,z': ["x", '"y', "z"],
+        ',,"': ["", "", '"'],
+        'a""b,c': ['a""b', "c"],
+        "m\u0001n,o": ["m\u0001n", "o"],
+        '"a,b",c,"d""e"': ["a,b", "c", 'd"e'],
+        ",": ["", ""],
+        "": [""],
+    }
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    assert {r["line"]: r["f"] for r in df.select("line", csv_split("line").alias("f")).collect()} == lines
+
+
+def test_numbers_are_trimmed_of_all_white_space(spark):
+    row = spark.createDataFrame([("\t5\n", "\t 2,754 \r")], "n string, a string").select(parse_number("n").alias("n"), parse_amount("a").alias("a")).first()
+    assert (row["n"], row["a"]) == (5.0, 2754.0)
+
+
+def test_line_offsets_do_not_shuffle_the_lines(spark):
+    from vicinity.sources.export import export_line_ids
+
+    lines = spark.createDataFrame([(f"f{i % 3}", i // 3, "text") for i in range(30)], "file_name string, line_no int, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = export_line_ids(lines)
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert [r["id"] for r in numbered.orderBy("file_name", "line_no").collect()] == list(range(30))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_specimen_with_two_labels_fails_with_its_id(spark, tmp_path):
+    from vicinity.plans import specimens
+
+    measures = "specimen_id long, collected_at timestamp, site string, sepal_length double, sepal_width double, petal_length double, petal_width double"
+    spark.createDataFrame([(77, None, "s", 1.0, 1.0, 1.0, 1.0)], measures).write.parquet(f"{tmp_path}/specimens.parquet")
+    spark.createDataFrame([(77, "Vela-aurea"), (77, "Vela-pallida")], "specimen_id long, species string").write.parquet(f"{tmp_path}/specimen_labels.parquet")
+    with pytest.raises(Exception, match="specimen 77 has more than one label"):
+        specimens.attach_labels(spark, str(tmp_path)).collect()
+
+
+def test_a_cluster_session_without_a_shared_folder_is_refused():
+    from types import SimpleNamespace
+
+    from vicinity.session import workspace
+
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        workspace(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_pivot_pick_falls_back_when_the_hash_threshold_keeps_no_row(spark):

@@ -9,18 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma splits a line only when an even number of double quotes follows it, that
-# is, when it lies outside any quoted field. Possessive quantifiers keep the scan
-# linear in the rest of the line.
-FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-
-# The same rule in one left-to-right pass, for lines with an even number of quotes
-# (then "even after" and "even before" agree): each match is one field (runs of
-# plain characters and whole quoted segments) and the comma that ends it, and \G
-# makes every match start where the previous one ended. The comma is replaced by
-# FIELD_MARK, on which the line is then split.
-FIELD_AND_COMMA = '\\G((?:[^,"]|"[^"]*+")*+),'
-FIELD_MARK = "\u0001"
+# One field and the comma after it, scanned from left to right: plain characters and
+# whole quoted segments. A quote that never closes is a plain character. \G makes
+# every match start where the previous one ended.
+FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+"|")*+),'
+
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 # A decimal or exponent number, optionally signed: 12, -5, 1.5, .5, 5., 1.5350E+06.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -42,18 +36,18 @@ def unquote(field: Column) -> Column:
 def csv_split(line: Column | str) -> Column:
     """Split a CSV line into its unquoted fields; an empty line gives one empty field.
 
-    A comma separates fields when an even number of double quotes follows it.
-    Lines with an even quote count (all well-formed CSV) take the linear scan;
-    the others, and lines holding the marker character, take the lookahead split.
+    A comma inside double quotes separates nothing. A quote that never closes
+    counts as a plain character.
     """
-    text = _col(line)
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    marked = F.regexp_replace(text, FIELD_AND_COMMA, "$1" + FIELD_MARK)
-    fast = (quotes % 2 == 0) & ~text.contains(FIELD_MARK)
-    raw = F.when(fast, F.split(marked, FIELD_MARK, -1)).otherwise(F.split(text, FIELD_SEPARATOR, -1))
+    raw = F.regexp_extract_all(F.concat(_col(line), F.lit(",")), F.lit(FIELD_AND_COMMA), F.lit(1))
     return F.transform(raw, unquote)
 
 
+def trim_space(text: Column) -> Column:
+    """Strip all white space, not only blanks, from both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def is_blank(line: Column | str) -> Column:
     """True when the line is empty after trimming white space."""
     return _col(line).rlike(r"^\s*$")
@@ -66,7 +60,7 @@ def _finite_number(text: Column) -> Column:
 
 def parse_number(raw: Column | str) -> Column:
     """A trimmed, finite decimal or exponent number as a double; null when invalid."""
-    return _finite_number(F.trim(_col(raw)))
+    return _finite_number(trim_space(_col(raw)))
 
 
 def parse_amount(raw: Column | str) -> Column:
@@ -76,6 +70,6 @@ def parse_amount(raw: Column | str) -> Column:
     (so both ' 2,754,662 ' and ' 17,50,000 ' read), the rest is trimmed again and
     must be a finite number.
     """
-    t = F.trim(_col(raw))
-    cleaned = F.trim(F.replace(t, F.lit(","), F.lit("")))
+    t = trim_space(_col(raw))
+    cleaned = trim_space(F.replace(t, F.lit(","), F.lit("")))
     return F.when(t == F.lit("-"), F.lit(0.0)).otherwise(_finite_number(cleaned))

@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 # Relative slack on pruning bounds, so that rounding in the bound arithmetic can
 # only widen the search, never narrow it.
 SLACK = 1e-9
+# Query rows per output batch: a query is copied once for each cell it may need.
+_OUT_ROWS = 20_000
 _SLACK = SLACK
 _TINY = 1e-300
 _CHUNK_ELEMENTS = 4_000_000
@@ -122,12 +124,14 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
                 radius[ix] = big
             if not rows:
                 continue
-            take = np.concatenate(rows)
-            out = batch.take(pa.array(take))
-            out = out.append_column("_R", pa.array(radius[take]))
-            out = out.append_column("_cell", pa.array(np.concatenate(cell_ix)))
-            out = out.append_column("_sub", pa.array(np.concatenate(sub_ix)))
-            yield out.append_column("_dq", pa.array(np.concatenate(to_pivot)))
+            take, cell, sub, dq = (np.concatenate(c) for c in (rows, cell_ix, sub_ix, to_pivot))
+            for start in range(0, len(take), _OUT_ROWS):
+                cut = slice(start, start + _OUT_ROWS)
+                out = batch.take(pa.array(take[cut]))
+                out = out.append_column("_R", pa.array(radius[take[cut]]))
+                out = out.append_column("_cell", pa.array(cell[cut]))
+                out = out.append_column("_sub", pa.array(sub[cut]))
+                yield out.append_column("_dq", pa.array(dq[cut]))
 
     return run
 

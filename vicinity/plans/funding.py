@@ -233,7 +233,8 @@ def funding_holdout_report_unscaled(spark: SparkSession, data_dir: str) -> DataF
 
 def class_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored classes: distinct true labels of the main run's test rows."""
-    return main_holdout(export_lines(spark, data_dir)).report.select("label")
+    split = train_test_split(sample(export_lines(spark, data_dir)), TRAIN_FRACTION, SPLIT_SEED)
+    return split.where(F.col("split") == "test").select("label").distinct()
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,13 +292,21 @@ def funding_unknown_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write predictions and the class report as CSV with a header; return the predictions read back."""
+    """Write predictions and the class report as CSV with a header; return the predictions read back.
+
+    The report is read back too, and the job fails if it changed on the way.
+    """
     lines = export_lines(spark, data_dir)
     out_dir = new_run_dir(spark, "results")
     run = main_holdout(lines)
     preds = _with_names(run, lines)
     write_csv_table(preds, f"{out_dir}/predictions")
-    write_csv_table(public_report(run.report), f"{out_dir}/report")
+    report = public_report(run.report).persist()
+    write_csv_table(report, f"{out_dir}/report")
+    read = read_report_csv(spark, f"{out_dir}/report")
+    if read.exceptAll(report).union(report.exceptAll(read)).count():
+        raise ValueError(f"the class report in {out_dir}/report differs from the one written")
+    report.unpersist()
     return read_csv_table(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
 
 
@@ -347,10 +356,17 @@ def _sweep(lines: DataFrame, scale: bool = True) -> DataFrame:
     return tuning.k_sweep(sample(lines), DIMS, SWEEP_KS, FOLDS, scale=scale)
 
 
+def _written_sweep(lines: DataFrame, folder: str) -> DataFrame:
+    """The sweep as a table under ``folder``, so that its searches run once for all outputs."""
+    _sweep(lines).write.parquet(f"{folder}/sweep")
+    return lines.sparkSession.read.parquet(f"{folder}/sweep")
+
+
 def funding_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold recall, precision and f1 per label for k = 1..10; writes the curve files."""
-    sweep = _sweep(export_lines(spark, data_dir)).persist()
-    write_curve_files(sweep, new_run_dir(spark, "curves"))
+    folder = new_run_dir(spark, "curves")
+    sweep = _written_sweep(export_lines(spark, data_dir), folder)
+    write_curve_files(sweep, f"{folder}/files")
     return sweep
 
 
@@ -377,8 +393,8 @@ def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def funding_metric_curve_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recall, precision and f1 curve files and return them read back in long form."""
     folder = new_run_dir(spark, "curves")
-    write_curve_files(_sweep(export_lines(spark, data_dir)), folder)
-    return read_curve_files(spark, folder)
+    write_curve_files(_written_sweep(export_lines(spark, data_dir), folder), f"{folder}/files")
+    return read_curve_files(spark, f"{folder}/files")
 
 
 # ---------------------------------------------------------------- streaming

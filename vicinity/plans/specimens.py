@@ -49,8 +49,13 @@ def species_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measured specimens joined to their single label: id, features, label."""
-    lab = species_labels(spark, data_dir).where(~F.col("conflict")).select("id", "label")
+    """Measured specimens joined to their single label: id, features, label.
+
+    A specimen with two different labels makes the job fail and is named in the error.
+    """
+    message = F.concat(F.lit("specimen "), F.col("id").cast("string"), F.lit(" has more than one label"))
+    single = F.when(F.col("conflict"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    lab = species_labels(spark, data_dir).where(single).select("id", "label")
     return measured(spark, data_dir).join(lab, on="id", how="inner")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -14,13 +15,16 @@ log = logging.getLogger(__name__)
 def workspace(spark: SparkSession) -> str:
     """The shared folder that jobs write tables and checkpoints into.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. When the
-    session names none (a local session), a fresh local folder is made and set as
-    the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    This is the folder named by ``spark.checkpoint.dir``. When a local session names
+    none, a fresh local folder is made and set as the checkpoint folder, so
+    ``DataFrame.checkpoint`` works too. On a cluster that is an error, since
+    executors would not see each other's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="vicinity-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", path)

@@ -77,6 +77,10 @@ def classify_lines(lines: DataFrame, line_col: str = "line", spread_input: bool
     )
 
 
+#: Up to so many files, their offsets are broadcast and the lines stay where they are.
+BROADCAST_FILES = 1_000_000
+
+
 def export_line_ids(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no") -> DataFrame:
     """Add ``id`` = the line's 0-based position among all lines ordered by file name, then line number.
 
@@ -89,11 +93,14 @@ def export_line_ids(lines: DataFrame, file_col: str = "file_name", line_no_col:
     per_file = lines.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("_n"), F.min(line_no_col).alias("_lo"), F.max(line_no_col).alias("_hi")
     )
-    gaps = per_file.where((F.col("_lo") != 0) | (F.col("_hi") != F.col("_n") - 1)).limit(1).count()
-    if gaps:
+    gap = (F.col("_lo") != 0) | (F.col("_hi") != F.col("_n") - 1)
+    files = per_file.agg(F.count(F.lit(1)).alias("n"), F.count_if(gap).alias("gaps")).first()
+    if files["gaps"]:
         return dense_positions(lines, [file_col, line_no_col], name="id")
     before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(file_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_off"))
+    if files["n"] <= BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return lines.join(offsets, on=file_col, how="inner").withColumn(
         "id", (F.col("_off") + F.col(line_no_col)).cast("long")
     ).drop("_off")
