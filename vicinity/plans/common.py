@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import tuning
 from ..operators.metrics import class_report
 from ..operators.neighbors import majority_vote, nearest_neighbors
 from ..operators.sampling import train_test_split
@@ -84,3 +85,10 @@ def checked_vectors(df: DataFrame, features_col: str = "features") -> tuple[Data
     if row["lo"] != row["hi"]:
         raise ValueError(f"feature arrays differ in length: {row['lo']} to {row['hi']}")
     return kept, int(row["lo"])
+
+
+def cross_validation(rows: DataFrame, dims: int, k: int, folds: int = 5) -> DataFrame:
+    """Fold means of recall, precision and f1 per label at ``k`` neighbours: metric, label, value, n_folds."""
+    predictions = tuning.fold_predictions(tuning.make_folds(rows, folds), dims, [k])
+    means = tuning.fold_mean(tuning.long_metrics(tuning.fold_scores(predictions)), by=("metric", "label"))
+    return means.select("metric", "label", "value", "n_folds")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tuning
-from .common import holdout, public_report, read_table
+from .common import cross_validation, holdout, public_report, read_table
 
 LETTERS = ("a", "e", "i", "o", "u", "h")
 DIMS = len(LETTERS)
@@ -48,6 +48,11 @@ def document_language_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.k_sweep(_language_rows(spark, data_dir), DIMS)
 
 
+def document_language_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold mean recall, precision and f1 per language at k = 5."""
+    return cross_validation(_language_rows(spark, data_dir), DIMS, K)
+
+
 def _label_rows(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(F.col(column).isNotNull())
     feats = letter_features(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -17,7 +17,7 @@ from ..operators.sampling import train_test_split
 from ..operators.scaling import apply_minmax, fit_minmax
 from ..session import new_run_dir
 from ..sources.results import write_curve_files
-from .common import holdout, public_report, read_table
+from .common import cross_validation, holdout, public_report, read_table
 
 DIMS = 4
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -119,3 +119,8 @@ def specimen_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     sweep = tuning.k_sweep(labelled(spark, data_dir), DIMS, tuple(range(1, 11)), 5).persist()
     write_curve_files(sweep, new_run_dir(spark, "specimen-curves"))
     return sweep
+
+
+def specimen_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold mean recall, precision and f1 per species at k = 5."""
+    return cross_validation(labelled(spark, data_dir), DIMS, K)
