@@ -184,13 +184,15 @@ def start_ingest(
     return writer.start()
 
 
-def read_delivery_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of delivery files (Parquet, one or more per drop) from ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(ARRIVAL_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_delivery_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of delivery files (Parquet, one or more per drop) from ``folder``, oldest first.
+
+    With ``files_per_batch`` None, a micro-batch takes all files that are new.
+    """
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def read_companies(spark: SparkSession, out_dir: str) -> DataFrame:
