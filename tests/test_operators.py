@@ -21,10 +21,12 @@ from vicinity.operators import (
     assign_folds,
     bernoulli_sample,
     class_report,
+    classify,
     fit_minmax,
     inclusive_range_folds,
     majority_vote,
     nearest_neighbors,
+    pairwise_distances,
     sweep_votes,
     train_test_split,
 )
@@ -115,6 +117,38 @@ def test_search_matches_brute_force(spark, dims, broadcast_bytes):
     assert {(r["id"], r["rank"], r["neighbor_id"]) for r in got} == _brute_force(train, query, k)
 
 
+@pytest.mark.parametrize(
+    ("distance", "plain"),
+    [
+        (
+            lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0.0), lambda s, x: s + x),
+            lambda a, b: sum(abs(x - y) for x, y in zip(a, b)),
+        ),
+        # Not a metric: it is not symmetric and breaks the triangle inequality.
+        (lambda a, b: F.pow(a[0] - b[0], 2) + F.greatest(b[1] - a[1], F.lit(0.0)), lambda a, b: (a[0] - b[0]) ** 2 + max(b[1] - a[1], 0.0)),
+    ],
+    ids=["manhattan", "not a metric"],
+)
+def test_search_and_vote_take_a_distance(spark, distance, plain):
+    rng = np.random.default_rng(11)
+    train = [(i, [float(v) for v in rng.integers(0, 6, size=3)], f"c{i % 3}") for i in range(120)]
+    query = [(i, [float(v) for v in rng.integers(0, 6, size=3)]) for i in range(25)]
+    sides = _vectors(spark, train), _vectors(spark, query, with_label=False)
+    want = {q: sorted(train, key=lambda t: (plain(f, t[1]), t[0]))[:4] for q, f in query}
+    got = nearest_neighbors(*sides, k=4, dims=3, distance=distance).collect()
+    assert {(r["id"], r["rank"], r["neighbor_id"]) for r in got} == {(q, n, t[0]) for q, best in want.items() for n, t in enumerate(best, 1)}
+    for r in classify(*sides, k=4, dims=3, distance=distance).collect():
+        labels = [t[2] for t in want[r["id"]]]
+        assert r["prediction"] == min(set(labels), key=lambda c: (-labels.count(c), c))
+
+
+def test_pairs_come_once_each_over_many_blocks_of_both_sides(spark):
+    rows = _vectors(spark, [(i, [float(i)], "a") for i in range(40)])
+    pairs = pairwise_distances(rows, rows.drop("label"), 1, block_rows=7).collect()
+    assert len(pairs) == 1600
+    assert {(r["id"], r["neighbor_id"], r["distance"]) for r in pairs} == {(i, j, float(abs(i - j))) for i in range(40) for j in range(40)}
+
+
 def test_search_within_groups_and_small_groups(spark):
     rng = np.random.default_rng(3)
     rows = []

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread_scan(table: DataFrame) -> DataFrame:
     """Spread a table read as few partitions over the cluster's cores before per-row heavy work.
 
-    Large inputs already arrive in many partitions and are left as they are, so
-    this adds a round-robin shuffle only for small inputs.
+    ``table`` is a table just read: counting the partitions of a scan runs no job,
+    while behind a join or an aggregate it would run those. Large tables arrive in
+    many partitions and are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(target) if table.rdd.getNumPartitions() < target else table

@@ -23,10 +23,14 @@ k nearest rows:
 
 Cells larger than ``block_rows`` are split into hashed sub-blocks, so no join key
 carries more than ``block_rows`` training rows, however skewed the data. The
-pivot and cell summary is a driver-side table of groups x pivots entries whose
-size is checked before it is built. The training side is broadcast only when
+number of pivots per group grows with the square root of its rows, and so do the
+cells: neither the pivot summary on the driver nor the work per query grows in
+proportion to the table. The training side is broadcast only when
 its measured row count times its row width fits ``broadcast_bytes``; otherwise
 both sides are shuffled on (group, cell, sub-block).
+
+These bounds hold for the Euclidean distance. With a distance of the caller's
+choice the search compares all pairs, block by block, and ranks them the same way.
 """
 
 from __future__ import annotations
@@ -42,13 +46,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..functions.vectors import euclidean
-from .layout import spread
 from .pivot_kernels import SLACK, assign_cells, candidate_blocks
 
 DistanceFn = Callable[[Column, Column], Column]
 
-_MAX_SUMMARY_ENTRIES = 1_000_000
-
 
 def _group_condition(by: Sequence[str], key: tuple) -> Column:
     cond = None
@@ -87,28 +88,29 @@ def pairwise_distances(
 ) -> DataFrame:
     """Every (query row, training row) pair of a group with its distance.
 
-    The output is the full product, so it is produced as an equi-join on a
-    training block: training rows are hashed into ceil(n / block_rows) blocks and
-    each query row is repeated once per block, which bounds the training rows per
-    join key while the work stays query x training.
+    The output is the full product, so it is produced as an equi-join on pairs of
+    blocks: both sides are hashed into blocks of about ``block_rows`` rows, and each
+    row is repeated once per block of the other side. This bounds the rows per join
+    key on either side while the work stays query x training.
     """
     dist = distance or (lambda a, b: euclidean(a, b, dims))
-    n_train = train.count()
-    blocks = max(1, math.ceil(n_train / block_rows))
+    blocks, query_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (train, query))
     t = train.select(
         *by,
         F.col(id_col).alias("neighbor_id"),
         F.col(label_col).alias("neighbor_label"),
         F.col(features_col).alias("_tf"),
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("_blk"),
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("_qblk"),
     )
     q = query.select(
         *by,
         F.col(id_col).alias("id"),
         F.col(features_col).alias("_qf"),
+        F.pmod(F.xxhash64(F.col(id_col)), F.lit(query_blocks)).cast("int").alias("_qblk"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_blk"),
     )
-    pairs = q.join(t, on=[*by, "_blk"], how="inner")
+    pairs = q.join(t, on=[*by, "_blk", "_qblk"], how="inner")
     return pairs.select(*by, "id", "neighbor_id", "neighbor_label", dist(F.col("_qf"), F.col("_tf")).alias("distance"))
 
 
@@ -155,6 +157,13 @@ def _pick_pivots(
     return pivots
 
 
+def _closest(pairs: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """The k pairs of every query row with the least distance, then the lowest neighbour id."""
+    order = Window.partitionBy(*by, "id").orderBy("distance", "neighbor_id")
+    ranked = pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(*by, "id", "rank", "neighbor_id", "neighbor_label", "distance")
+
+
 @dataclass
 class NeighborIndex:
     """Training rows arranged for repeated exact k-nearest searches.
@@ -171,17 +180,15 @@ class NeighborIndex:
     rows: DataFrame  # by, _cell, _sub, neighbor_id, neighbor_label, _tf, _dc
     broadcastable: bool
 
-    def search(
-        self, query: DataFrame, id_col: str = "id", features_col: str = "features", spread_query: bool = True
-    ) -> DataFrame:
+    def search(self, query: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
         """The k nearest indexed rows of every query row: by, id, rank, neighbor_id, neighbor_label, distance.
 
-        With ``spread_query`` a query table read as few partitions is spread over
-        the cores first; stream micro-batches skip that check.
+        Query rows are dealt evenly over the shuffle partitions first, since each is
+        compared with all pivots.
         """
         by, dims, k = self.by, self.dims, self.k
         q = query.select(*by, F.col(id_col).alias("id"), F.col(features_col).alias("_qf"))
-        q = spread(q) if spread_query else q
+        q = q.repartition(int(q.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by, "id")
         block_schema = StructType(
             q.schema.fields
             + [
@@ -201,12 +208,7 @@ class NeighborIndex:
         pairs = pairs.select(
             *by, "id", "neighbor_id", "neighbor_label", euclidean(F.col("_qf"), F.col("_tf"), dims).alias("distance"), "_R"
         ).where(F.col("distance") <= F.col("_R"))
-        rank_w = Window.partitionBy(*by, "id").orderBy("distance", "neighbor_id")
-        return (
-            pairs.withColumn("rank", F.row_number().over(rank_w))
-            .where(F.col("rank") <= k)
-            .select(*by, "id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "distance")
-        )
+        return _closest(pairs, k, by)
 
     def release(self) -> None:
         """Drop the cached training rows."""
@@ -222,27 +224,26 @@ def build_index(
     label_col: str = "label",
     features_col: str = "features",
     cell_rows: int = 32,
-    max_pivots: int = 4096,
     block_rows: int = 4096,
     broadcast_bytes: int = 64 * 1024 * 1024,
     seed: int = 17,
 ) -> NeighborIndex:
-    """Prepare ``train`` (by, id, features, label) for exact k-nearest searches within groups of ``by``."""
+    """Prepare ``train`` (by, id, features, label) for exact k-nearest searches within groups of ``by``.
+
+    A group of n rows gets n / ``cell_rows`` pivots while it is small, and 4 sqrt(n)
+    once that is less.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
     by = list(by)
-    base = spread(
-        train.select(*by, F.col(id_col).alias("_id"), F.col(label_col).alias("_lab"), F.col(features_col).alias("_f"))
-    )
+    base = train.select(*by, F.col(id_col).alias("_id"), F.col(label_col).alias("_lab"), F.col(features_col).alias("_f"))
     # Identical vectors: only the k lowest ids of each can ever be chosen.
     same = Window.partitionBy(*by, "_f").orderBy("_id")
     train_r = base.withColumn("_dup", F.row_number().over(same)).where(F.col("_dup") <= k).drop("_dup").persist()
 
     counts = {tuple(r[c] for c in by): r["n"] for r in train_r.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()}
     max_n = max(counts.values(), default=0)
-    n_pivots = int(min(max_pivots, max(1, math.ceil(max_n / cell_rows))))
-    if len(counts) * n_pivots * (dims + 4) > _MAX_SUMMARY_ENTRIES:
-        n_pivots = max(1, _MAX_SUMMARY_ENTRIES // (max(1, len(counts)) * (dims + 4)))
+    n_pivots = max(1, math.ceil(min(max_n / cell_rows, 4 * math.sqrt(max_n))))
     pivots = _pick_pivots(train_r, by, n_pivots, seed, counts)
 
     assigned_schema = StructType(
@@ -303,17 +304,23 @@ def nearest_neighbors(
     id_col: str = "id",
     label_col: str = "label",
     features_col: str = "features",
+    distance: DistanceFn | None = None,
     **options,
 ) -> DataFrame:
     """The k nearest training rows of every query row, exactly, within each group of ``by``.
 
     ``train`` has ``by`` columns, id, features and label; ``query`` has ``by``
-    columns, id and features. Ranking is by Euclidean distance, then by the lower
+    columns, id and features. Ranking is by Euclidean distance, or by ``distance``, a
+    function of two feature columns that need not be a metric, then by the lower
     training id. The result has one row per kept pair: ``by`` columns, id, rank
     (1 = nearest), neighbor_id, neighbor_label, distance. A group with fewer than
     k training rows returns all of them. ``options`` tune the index (see
     :func:`build_index`).
     """
+    if distance is not None:
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        return _closest(pairwise_distances(train, query, dims, by, id_col, label_col, features_col, distance=distance), k, by)
     index = build_index(train, k, dims, by, id_col=id_col, label_col=label_col, features_col=features_col, **options)
     return index.search(query, id_col=id_col, features_col=features_col)
 
@@ -357,7 +364,10 @@ def classify(
     features_col: str = "features",
     **search,
 ) -> DataFrame:
-    """Exact k-NN prediction: the neighbour search followed by the majority vote."""
+    """Exact k-NN prediction: the neighbour search followed by the majority vote.
+
+    ``search`` takes the further arguments of :func:`nearest_neighbors`, such as ``distance``.
+    """
     nn = nearest_neighbors(
         train, query, k, dims, by=by, id_col=id_col, label_col=label_col, features_col=features_col, **search
     )

@@ -10,7 +10,7 @@ value, so executors need not have the package installed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,14 @@ def _group_rows(batch: pa.RecordBatch, by: Sequence[str]) -> dict[tuple, np.ndar
     return {key: np.array(ix) for key, ix in groups.items()}
 
 
+def _small(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose distances to all pivots fit in bounded memory."""
+    step = max(1, _CHUNK_ELEMENTS // max(1, pivots))
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def _matrix(batch: pa.RecordBatch, name: str, dims: int) -> np.ndarray:
     values = batch.column(name).flatten().to_numpy(zero_copy_only=False)
     return np.asarray(values, dtype=np.float64).reshape(batch.num_rows, dims)
@@ -55,10 +63,10 @@ def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def assign_cells(by: Sequence[str], pivots: dict[tuple, np.ndarray], dims: int):
     """Arrow batch function: the nearest pivot (_cell) of each training row and its distance (_dc)."""
 
+    most = max(map(len, pivots.values()), default=0)
+
     def run(batches):
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _small(batches, most):
             x = _matrix(batch, "_f", dims)
             cell = np.zeros(batch.num_rows, dtype=np.int32)
             dc = np.zeros(batch.num_rows, dtype=np.float64)
@@ -82,10 +90,10 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
     to the cell's pivot, for the per-row triangle test after the join.
     """
 
+    most = max((len(c["pivots"]) for c in cells.values()), default=0)
+
     def run(batches):
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _small(batches, most):
             x = _matrix(batch, "_qf", dims)
             rows, cell_ix, sub_ix, to_pivot = [], [], [], []
             radius = np.full(batch.num_rows, np.inf)

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..functions.text import parse_amount
 from ..operators import tuning
 from ..operators.folds import assign_folds, inclusive_range_folds
+from ..operators.layout import spread_scan
 from ..operators.metrics import accuracy_summary, confusion_counts
 from ..operators.neighbors import majority_vote, nearest_neighbors, pairwise_distances
 from ..operators.sampling import (
@@ -52,7 +53,7 @@ REPORT_SCHEMA = "label string, support long, precision double, recall double, f1
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export lines: file_name, line_no, line."""
-    return read_table(spark, data_dir, "funding_lines")
+    return spread_scan(read_table(spark, data_dir, "funding_lines"))
 
 
 def classified(lines: DataFrame) -> DataFrame:
