@@ -372,6 +372,16 @@ def test_numbers_are_trimmed_of_all_white_space(spark):
     assert (row["n"], row["a"]) == (5.0, 2754.0)
 
 
+def test_lines_are_read_by_another_layout(spark):
+    from vicinity.sources import LineLayout, classify_lines
+
+    lines = ["id,kind,price,size,name", '7,tall,"1,200",3,Oak', "8,low,-,x,Elm", "9,low,5"]
+    layout = LineLayout(name=4, amount=2, numbers=(3,), label=1, least_fields=5, header="id")
+    rows = classify_lines(spark.createDataFrame([(x,) for x in lines], "line string"), layout=layout).collect()
+    assert [r["kind"] for r in rows] == ["header", "company", "bad_number", "short"]
+    assert (rows[1]["name"], rows[1]["features"], rows[1]["label"]) == ("Oak", [1200.0, 3.0], "tall")
+
+
 def test_line_offsets_do_not_shuffle_the_lines(spark):
     from vicinity.sources.export import export_line_ids
 

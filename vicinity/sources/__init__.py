@@ -1,8 +1,7 @@
 """Readers and writers: company export lines, labelled tables and result files."""
 
 from .export import (
-    COMPANY_MIN_FIELDS,
-    FEATURE_FIELDS,
+    LineLayout,
     classify_lines,
     company_rows,
     export_line_ids,
@@ -12,8 +11,7 @@ from .export import (
 from .results import read_csv_table, write_csv_table, write_curve_files, read_curve_files
 
 __all__ = [
-    "COMPANY_MIN_FIELDS",
-    "FEATURE_FIELDS",
+    "LineLayout",
     "classify_lines",
     "company_rows",
     "export_line_ids",

@@ -1,31 +1,39 @@
 """Company export lines: quote-aware fields, dense line ids, validation and typed company rows.
 
-An export line is one company in a 38-field CSV layout. The positions used are:
-0 slug (the header line has 'slug' here), 1 name, 5 total raised (a formatted
-amount), 6 status (the class label), and the plain numbers 11 rounds, 18 seed,
-19 venture, 32 round A and 33 round B. A company row needs at least 34 fields;
-extra trailing fields are ignored.
+An export line is one company in a 38-field CSV layout. :class:`LineLayout` says
+which fields are read; other files, features or labels need only another layout.
+Extra trailing fields are ignored.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import csv_split, is_blank, parse_amount, parse_number
 from ..operators.ordering import dense_positions
 
-COMPANY_MIN_FIELDS = 34
-NAME_FIELD = 1
-AMOUNT_FIELD = 5
-STATUS_FIELD = 6
-# Positions of the plain-number features, after the amount: rounds, seed, venture, round A, round B.
-NUMBER_FIELDS = (11, 18, 19, 32, 33)
-FEATURE_FIELDS = (AMOUNT_FIELD, *NUMBER_FIELDS)
-FEATURE_NAMES = ("total_raised", "rounds", "seed", "venture", "round_a", "round_b")
-HEADER_FIRST_FIELD = "slug"
 
-_KINDS = ("blank", "header", "short", "bad_amount", "bad_number", "company")
+@dataclass(frozen=True)
+class LineLayout:
+    """Which 0-based fields of a line hold the name, the features and the label.
+
+    The features are one formatted amount (by default the total raised) and then plain
+    numbers (rounds, seed, venture, round A, round B). The label is the status. A line
+    needs ``least_fields`` fields, and the header line has ``header`` in field 0.
+    """
+
+    name: int = 1
+    amount: int = 5
+    numbers: tuple[int, ...] = (11, 18, 19, 32, 33)
+    label: int = 6
+    least_fields: int = 34
+    header: str = "slug"
+
+
+COMPANIES = LineLayout()
 
 
 def _field(fields: Column, pos: int) -> Column:
@@ -43,33 +51,34 @@ def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select("*", F.inline(one)).withColumn("n_fields", F.size("fields").cast("int"))
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def classify_lines(lines: DataFrame, line_col: str = "line", layout: LineLayout = COMPANIES) -> DataFrame:
     """Split lines and tag each with ``kind`` and its parsed values.
 
-    kind is 'blank' (empty after trimming), 'header' (field 0 is 'slug'), 'short'
-    (fewer than 34 fields), 'bad_amount' (field 5 unreadable), 'bad_number' (one
-    of fields 11, 18, 19, 32, 33 unreadable) or 'company', checked in that order.
-    Company rows also get ``name``, ``features`` (six doubles) and ``label``.
+    kind is 'blank' (empty after trimming), 'header', 'short' (too few fields),
+    'bad_amount' (the amount is unreadable), 'bad_number' (one of the plain numbers
+    is) or 'company', checked in that order. Company rows also get ``name``,
+    ``features`` (the amount, then the numbers, as doubles) and ``label``, from the
+    fields that ``layout`` names.
     """
     df = split_lines(lines, line_col)
     fields = F.col("fields")
-    amount = parse_amount(_field(fields, AMOUNT_FIELD))
-    numbers = [parse_number(_field(fields, p)) for p in NUMBER_FIELDS]
-    any_bad = None
+    amount = parse_amount(_field(fields, layout.amount))
+    numbers = [parse_number(_field(fields, p)) for p in layout.numbers]
+    any_bad = F.lit(False)
     for n in numbers:
-        any_bad = n.isNull() if any_bad is None else (any_bad | n.isNull())
+        any_bad = any_bad | n.isNull()
     kind = (
         F.when(is_blank(line_col), F.lit("blank"))
-        .when(_field(fields, 0) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
-        .when(F.col("n_fields") < COMPANY_MIN_FIELDS, F.lit("short"))
+        .when(_field(fields, 0) == F.lit(layout.header), F.lit("header"))
+        .when(F.col("n_fields") < layout.least_fields, F.lit("short"))
         .when(amount.isNull(), F.lit("bad_amount"))
         .when(any_bad, F.lit("bad_number"))
         .otherwise(F.lit("company"))
     )
     return (
         df.withColumn("kind", kind)
-        .withColumn("name", _field(fields, NAME_FIELD))
-        .withColumn("label", _field(fields, STATUS_FIELD))
+        .withColumn("name", _field(fields, layout.name))
+        .withColumn("label", _field(fields, layout.label))
         .withColumn("features", F.array(amount, *numbers))
     )
 
