@@ -10,8 +10,6 @@ from .scratch import Scratch, row_key
 #: Positions of a 12-word window that count (1) and that may differ (0).
 SEED_MASKS = ("110110111011", "111011001101")
 SPAN = 12
-#: Words are looked up at every fourth position of a document, and at every position of a benchmark item.
-STRIDE = 4
 LEAST_SCORE = 10
 BROADCAST_SEEDS = 2_000_000
 
@@ -21,9 +19,14 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(words: Column, stride: Column) -> Column:
-    """An array of (``at``, ``seed``) for the masked windows that start at multiples of ``stride``."""
-    starts = F.sequence(F.lit(0), F.size(words) - SPAN, stride)
+def _word_hashes(words: Column) -> Column:
+    """The hashes of an array of words, in a row of their own so that they are computed once for all windows."""
+    return F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w))))
+
+
+def _seeds(words: Column) -> Column:
+    """An array of (``at``, ``seeds``) for the masked windows at every position of an array of word hashes."""
+    starts = F.sequence(F.lit(0), F.size(words) - SPAN)
 
     def masked(at: Column) -> Column:
         picked = [[F.get(words, at + i) for i, used in enumerate(mask) if used == "1"] for mask in SEED_MASKS]
@@ -69,16 +72,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: int =
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).distinct().where(F.size("words") >= SPAN)
     texts = items.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"), F.count("*").alias("n"))
     texts = scratch.keep(texts.select("words", "item_ids", F.xxhash64("words").alias("passage")), "items")
-    seeds = texts.select("passage", F.size("words").alias("passage_words"), F.explode(_seeds(F.col("words"), F.lit(1))).alias("s"))
+    seeds = texts.select("passage", F.size("words").alias("passage_words"), _word_hashes(F.col("words")).alias("words"))
+    seeds = seeds.select("passage", "passage_words", F.explode(_seeds(F.col("words"))).alias("s"))
     seeds = scratch.keep(seeds.select("passage", "passage_words", F.col("s.at").alias("passage_at"), F.explode("s.seeds").alias("seed")).distinct(), "seeds")
-    size = seeds.agg(F.count("*").alias("n"), F.min("passage_words").alias("shortest")).first()
-    stride = min(STRIDE, (size["shortest"] or SPAN) - SPAN + 1)
+    few = seeds.count() <= BROADCAST_SEEDS
 
     rows = docs.select("doc_id", "text", row_key().alias("row_key"))
-    windows = rows.select("row_key", F.explode(F.array(plain_words(F.col("text")))).alias("words"))
-    windows = windows.select("row_key", F.explode(_seeds(F.col("words"), F.lit(stride))).alias("s"))
+    windows = rows.select("row_key", _word_hashes(plain_words(F.col("text"))).alias("words"))
+    windows = windows.select("row_key", F.explode(_seeds(F.col("words"))).alias("s"))
     windows = windows.select("row_key", F.col("s.at").alias("at"), F.explode("s.seeds").alias("seed"))
-    hits = windows.join(F.broadcast(seeds) if size["n"] <= BROADCAST_SEEDS else seeds, "seed")
+    hits = windows.join(F.broadcast(seeds) if few else seeds, "seed")
     lines = hits.select("row_key", "passage", "passage_words", (F.col("at") - F.col("passage_at")).alias("shift")).distinct()
     lines = scratch.keep(lines.groupBy("row_key").agg(F.collect_list(F.struct("passage", "passage_words", "shift")).alias("lines")), "hits")
 
