@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from .personal_data import BASE_KINDS, find_personal_data, fit_span_model
 from .quality_votes import base_failed, quality_verdicts
 from .repeated_passages import repeated_passages
 from .simhash_dedup import near_duplicate_groups
+from .source_divergence import source_divergence
 from .training_order import write_training_order
+from .vector_codes import compress_vectors
 from .warc_bundles import archive_pages
 
 
@@ -87,3 +90,17 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under unigrams and under the class-based model."""
     return score_documents(_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, with its error and the summed error of its label."""
+    coded, books = compress_vectors(_table(spark, data_dir, "embeddings"))
+    by_label = coded.groupBy(F.col("row.label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(str(int(x)) for x in books.ravel()).encode()).hexdigest()
+    summed = coded.join(by_label, F.col("row.label").eqNullSafe(F.col("of_label")))
+    return summed.select("row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's word frequencies differ from its language and from the language's other sources."""
+    return source_divergence(_table(spark, data_dir, "documents"))
