@@ -12,6 +12,8 @@ jobs that persist results write into a new folder of the session's workspace.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,6 +34,7 @@ from ..operators.sampling import (
 from ..operators.scaling import apply_minmax, fit_minmax, minmax_long
 from ..session import new_run_dir
 from ..sources.export import classify_lines, company_rows, export_line_ids, quarantine_rows, split_lines
+from ..sources.files import read_export_files
 from ..sources.results import read_csv_table, read_curve_files, write_csv_table, write_curve_files
 from .common import EmptyTrainingError, Holdout, holdout, public_report, read_table
 
@@ -94,17 +97,31 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("id", raw.alias("raw"), parse_amount(raw).alias("amount"))
 
 
-def load_companies(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def write_companies(classified: DataFrame, out_dir: str, place: Sequence[str] = ()) -> DataFrame:
     """Write the typed company table and the quarantined lines under ``out_dir``; return the companies.
 
-    The lines are classified once and persisted, and both outputs are written
-    from that one pass; the company table is then read back from its files.
+    The classified lines are persisted, and both outputs are written from that one
+    pass; the company table is then read back from its files. ``place`` names
+    columns of the lines that companies keep.
     """
-    c = classified(lines).persist()
-    company_rows(c).write.mode("errorifexists").parquet(f"{out_dir}/companies")
+    c = classified.persist()
+    company_rows(c, place).write.mode("errorifexists").parquet(f"{out_dir}/companies")
     quarantine_rows(c).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     c.unpersist()
-    return spark.read.parquet(f"{out_dir}/companies")
+    return c.sparkSession.read.parquet(f"{out_dir}/companies")
+
+
+def load_companies(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Number and classify export lines and write their companies and quarantine; return the companies."""
+    return write_companies(classified(lines), out_dir)
+
+
+def load_company_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load a folder of plain export files: id, file_name, line_no, name, features and label of every company.
+
+    Malformed lines go to the quarantine table under ``out_dir`` with their reason.
+    """
+    return write_companies(classify_lines(read_export_files(spark, folder)), out_dir, ["file_name", "line_no"])
 
 
 def funding_companies_load(spark: SparkSession, data_dir: str) -> DataFrame:

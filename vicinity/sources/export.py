@@ -7,6 +7,7 @@ Extra trailing fields are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,9 +113,9 @@ def export_line_ids(lines: DataFrame, file_col: str = "file_name", line_no_col:
     ).drop("_off")
 
 
-def company_rows(classified: DataFrame) -> DataFrame:
-    """Typed company table: id, name, features array<double>, label ('' stays '')."""
-    return classified.where(F.col("kind") == "company").select("id", "name", "features", "label")
+def company_rows(classified: DataFrame, place: Sequence[str] = ()) -> DataFrame:
+    """Typed company table: id, the ``place`` columns, name, features array<double>, label ('' stays '')."""
+    return classified.where(F.col("kind") == "company").select("id", *place, "name", "features", "label")
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
