@@ -12,23 +12,30 @@ k nearest rows:
    their id. Every training row joins the cell of its nearest pivot; per cell we
    keep the row count n, the radius r (largest distance to the pivot) and the
    distance of the k-th closest row to the pivot.
-3. For a query q with distance d_j to pivot j, three upper bounds on the k-th
+3. For a query q with distance d_j to pivot j, two upper bounds on the k-th
    nearest distance are known without touching training rows: the k-th smallest
-   d_j (pivots are training rows), d_j plus the k-th radius of cell j, and the
-   smallest d_j + r_j at which the cells covered so far hold k rows. Their least
-   value R bounds the search.
+   d_j (pivots are training rows), and d_j plus the k-th radius of cell j. Their
+   least value R bounds the search. Pivots lie under a few top pivots, and a query
+   is compared only with those below tops that can matter.
 4. Only cells with d_j - r_j <= R can hold a row within R. The query is joined
    with those cells, pairs farther than R are dropped at once, and the k best
    pairs by (distance, neighbour id) are kept per query.
 
 Cells larger than ``block_rows`` are split into hashed sub-blocks, so no join key
-carries more than ``block_rows`` training rows, however skewed the data. The
+carries more than ``block_rows`` training rows, however skewed the data. When the
+sides are shuffled, the queries of a cell that many of them need are split as well,
+and each part meets its own copy of the cell; the k best of all parts are merged per
+query. The
 number of pivots per group grows with the square root of its rows, and so do the
 cells: neither the pivot summary on the driver nor the work per query grows in
 proportion to the table. The training side is broadcast only when
 its measured row count times its row width fits ``broadcast_bytes``; otherwise
 both sides are shuffled on (group, cell, sub-block).
 
+In wide vectors all distances are alike and no bound spares work. Those are compared
+block by block, with a matrix product in each task, and only the k best rows of a
+block leave it.
+
 These bounds hold for the Euclidean distance. With a distance of the caller's
 choice the search compares all pairs, block by block, and ranks them the same way.
 """
@@ -45,8 +52,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from ..functions.vectors import euclidean
-from .pivot_kernels import SLACK, assign_cells, candidate_blocks
+from ..functions.vectors import UNROLL_LIMIT, euclidean
+from .pivot_kernels import SLACK, assign_cells, candidate_blocks, nearest_in_block
 
 DistanceFn = Callable[[Column, Column], Column]
 
@@ -94,6 +101,15 @@ def pairwise_distances(
     key on either side while the work stays query x training.
     """
     dist = distance or (lambda a, b: euclidean(a, b, dims))
+    q, t = _blocks(train, query, by, id_col, label_col, features_col, block_rows)
+    pairs = q.join(t, on=[*by, "_blk", "_qblk"], how="inner")
+    return pairs.select(*by, "id", "neighbor_id", "neighbor_label", dist(F.col("_qf"), F.col("_tf")).alias("distance"))
+
+
+def _blocks(
+    train: DataFrame, query: DataFrame, by: Sequence[str], id_col: str, label_col: str, features_col: str, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Query and training rows hashed into blocks, each repeated for every block of the other side (_blk, _qblk)."""
     blocks, query_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (train, query))
     t = train.select(
         *by,
@@ -110,8 +126,31 @@ def pairwise_distances(
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(query_blocks)).cast("int").alias("_qblk"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_blk"),
     )
-    pairs = q.join(t, on=[*by, "_blk", "_qblk"], how="inner")
-    return pairs.select(*by, "id", "neighbor_id", "neighbor_label", dist(F.col("_qf"), F.col("_tf")).alias("distance"))
+    return q, t
+
+
+def blocked_neighbors(
+    train: DataFrame,
+    query: DataFrame,
+    k: int,
+    dims: int,
+    by: Sequence[str] = (),
+    id_col: str = "id",
+    label_col: str = "label",
+    features_col: str = "features",
+    block_rows: int = 2048,
+) -> DataFrame:
+    """The k nearest training rows of every query row, comparing all pairs of a block inside one task.
+
+    No pair leaves its task unless it is among the k best of its query row and
+    training block. Blocks are dealt by a hash of the id, so equal vectors spread
+    over all of them.
+    """
+    q, t = _blocks(train, query, by, id_col, label_col, features_col, block_rows)
+    keys = [*by, "_qblk", "_blk"]
+    schema = StructType([*[q.schema[c] for c in [*by, "id"]], *[t.schema[c] for c in ("neighbor_id", "neighbor_label")], StructField("distance", DoubleType())])
+    best = q.groupBy(*keys).cogroup(t.groupBy(*keys)).applyInArrow(nearest_in_block(by, dims, k), schema)
+    return _closest(best, k, by)
 
 
 def _pick_pivots(
@@ -179,6 +218,7 @@ class NeighborIndex:
     cells: dict
     rows: DataFrame  # by, _cell, _sub, neighbor_id, neighbor_label, _tf, _dc
     broadcastable: bool
+    part_rows: int = 100_000  # queries of a cell that one join key may hold
 
     def search(self, query: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
         """The k nearest indexed rows of every query row: by, id, rank, neighbor_id, neighbor_label, distance.
@@ -199,8 +239,11 @@ class NeighborIndex:
             ]
         )
         q_blocks = q.mapInArrow(candidate_blocks(by, self.cells, dims, k), block_schema)
-        t_side = F.broadcast(self.rows) if self.broadcastable else self.rows
-        pairs = q_blocks.join(t_side, on=[*by, "_cell", "_sub"], how="inner")
+        if self.broadcastable:
+            pairs = q_blocks.join(F.broadcast(self.rows), on=[*by, "_cell", "_sub"], how="inner")
+        else:
+            q_parts, t_parts = self.split_hot_cells(q_blocks)
+            pairs = q_parts.join(t_parts, on=[*by, "_cell", "_sub", "_part"], how="inner")
         # Triangle inequality through the cell's pivot: |d(q, p) - d(t, p)| <= d(q, t),
         # so a pair failing it is farther than R; the test needs no vector arithmetic.
         dq, dc = F.col("_dq"), F.col("_dc")
@@ -210,6 +253,21 @@ class NeighborIndex:
         ).where(F.col("distance") <= F.col("_R"))
         return _closest(pairs, k, by)
 
+    def split_hot_cells(self, q_blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both join sides with ``_part``: a cell needed by more than ``part_rows`` queries is joined in several parts.
+
+        The queries of each cell are counted first; only hot cells, at most one for
+        every ``part_rows`` candidate rows, are kept in the small table of parts.
+        """
+        keys = [*self.by, "_cell", "_sub"]
+        load = q_blocks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > self.part_rows)
+        hot = load.withColumn("_parts", F.ceil(F.col("_n") / self.part_rows).cast("int")).drop("_n")
+        hot = hot.sparkSession.createDataFrame(hot.collect(), hot.schema)
+        parts = F.coalesce(F.col("_parts"), F.lit(1))
+        q_side = q_blocks.join(F.broadcast(hot), keys, "left").withColumn("_part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+        t_side = self.rows.join(F.broadcast(hot), keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return q_side.drop("_parts"), t_side.drop("_parts")
+
     def release(self) -> None:
         """Drop the cached training rows."""
         self.rows.unpersist()
@@ -226,6 +284,7 @@ def build_index(
     cell_rows: int = 32,
     block_rows: int = 4096,
     broadcast_bytes: int = 64 * 1024 * 1024,
+    part_rows: int = 100_000,
     seed: int = 17,
 ) -> NeighborIndex:
     """Prepare ``train`` (by, id, features, label) for exact k-nearest searches within groups of ``by``.
@@ -292,7 +351,7 @@ def build_index(
         "_dc",
     )
     total_rows = sum(counts.values())
-    return NeighborIndex(by, k, dims, cells, rows, total_rows * (8 * dims + 64) <= broadcast_bytes)
+    return NeighborIndex(by, k, dims, cells, rows, total_rows * (8 * dims + 64) <= broadcast_bytes, part_rows)
 
 
 def nearest_neighbors(
@@ -315,12 +374,16 @@ def nearest_neighbors(
     training id. The result has one row per kept pair: ``by`` columns, id, rank
     (1 = nearest), neighbor_id, neighbor_label, distance. A group with fewer than
     k training rows returns all of them. ``options`` tune the index (see
-    :func:`build_index`).
+    :func:`build_index`); vectors wider than 16 are compared in blocks without one,
+    and only ``block_rows`` counts there.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     if distance is not None:
-        if k < 1:
-            raise ValueError("k must be at least 1")
         return _closest(pairwise_distances(train, query, dims, by, id_col, label_col, features_col, distance=distance), k, by)
+    if dims > UNROLL_LIMIT:
+        rows = {name: options[name] for name in options if name == "block_rows"}
+        return blocked_neighbors(train, query, k, dims, by, id_col, label_col, features_col, **rows)
     index = build_index(train, k, dims, by, id_col=id_col, label_col=label_col, features_col=features_col, **options)
     return index.search(query, id_col=id_col, features_col=features_col)
 

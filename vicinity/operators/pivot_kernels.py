@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import cloudpickle
 
 # Relative slack on pruning bounds, so that rounding in the bound arithmetic can
@@ -45,8 +46,9 @@ def _small(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.Record
             yield batch.slice(start, step)
 
 
-def _matrix(batch: pa.RecordBatch, name: str, dims: int) -> np.ndarray:
-    values = batch.column(name).flatten().to_numpy(zero_copy_only=False)
+def _matrix(batch: pa.RecordBatch | pa.Table, name: str, dims: int) -> np.ndarray:
+    column = batch.column(name)
+    values = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten().to_numpy(zero_copy_only=False)
     return np.asarray(values, dtype=np.float64).reshape(batch.num_rows, dims)
 
 
@@ -60,39 +62,108 @@ def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return out
 
 
+class PivotTree:
+    """A group's pivots under about sqrt(m) top pivots, so that a row is compared with few of them.
+
+    Every pivot belongs to its nearest top pivot. ``reach`` says how far rows lie
+    beyond each pivot; a whole group is skipped when even its farthest-reaching row
+    cannot lie within the bound. So the pivots compared grow far more slowly than
+    the pivots there are.
+    """
+
+    def __init__(self, pivots: np.ndarray, reach: np.ndarray):
+        self.pivots = pivots
+        self.tops = pivots[: max(1, int(np.ceil(np.sqrt(len(pivots)))))]
+        d = _pivot_distances(pivots, self.tops)
+        nearest = d.argmin(axis=1)
+        self.members = [np.flatnonzero(nearest == t) for t in range(len(self.tops))]
+        self.reach = np.array([(d[m, t] + reach[m]).max() if len(m) else -np.inf for t, m in enumerate(self.members)])
+
+    def visit(self, x: np.ndarray, bound: np.ndarray, top: np.ndarray):
+        """Yield (rows of ``x``, pivots, distances) by group: each row's nearest group first, then those within ``bound``.
+
+        The caller may lower ``bound`` in place meanwhile. ``top`` has the distances to the top pivots.
+        """
+        first = np.where(self.reach > -np.inf, top, np.inf).argmin(axis=1)
+        for nearest in (True, False):
+            for t, pivots in enumerate(self.members):
+                if not len(pivots):
+                    continue
+                near = first == t
+                if not nearest:
+                    near = ~near & (top[:, t] - self.reach[t] <= bound * (1.0 + _SLACK) + _TINY + (top[:, t] + self.reach[t]) * _SLACK)
+                rows = np.flatnonzero(near)
+                if len(rows):
+                    yield rows, pivots, _pivot_distances(x[rows], self.pivots[pivots])
+
+
 def assign_cells(by: Sequence[str], pivots: dict[tuple, np.ndarray], dims: int):
     """Arrow batch function: the nearest pivot (_cell) of each training row and its distance (_dc)."""
 
-    most = max(map(len, pivots.values()), default=0)
+    most = max((int(np.sqrt(len(p))) for p in pivots.values()), default=0)
 
     def run(batches):
+        trees = {key: PivotTree(p, np.zeros(len(p))) for key, p in pivots.items()}
         for batch in _small(batches, most):
             x = _matrix(batch, "_f", dims)
             cell = np.zeros(batch.num_rows, dtype=np.int32)
             dc = np.zeros(batch.num_rows, dtype=np.float64)
             for key, ix in _group_rows(batch, by).items():
-                d = _pivot_distances(x[ix], pivots[key])
-                j = np.argmin(d, axis=1)
-                cell[ix] = j
-                dc[ix] = d[np.arange(len(ix)), j]
+                tree = trees[key]
+                top = _pivot_distances(x[ix], tree.tops)
+                least, own = top.min(axis=1), top.argmin(axis=1)
+                for rows, cols, d in tree.visit(x[ix], least, top):
+                    j = d.argmin(axis=1)
+                    found = d[np.arange(len(rows)), j]
+                    better = found < least[rows]
+                    least[rows[better]], own[rows[better]] = found[better], cols[j[better]]
+                cell[ix], dc[ix] = own, least
             yield batch.append_column("_cell", pa.array(cell)).append_column("_dc", pa.array(dc))
 
     return run
 
 
+def near_cells(tree: PivotTree, cells: dict, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The search radius of each row of ``x``, and (row, cell, distance to its pivot) of all cells that can hold a k-nearest row.
+
+    Pivots are training rows, so the k-th smallest distance to any of them bounds the
+    k-th nearest row, and so does the distance to a pivot plus the k-th radius of its
+    cell. Without either, all cells count. Bounds carry a slack relative to the
+    magnitudes involved, so rounding can only add cells.
+    """
+    n, r, rk = cells["n"], cells["r"], np.where(cells["rk"] >= 0, cells["rk"], np.inf)
+    top = _pivot_distances(x, tree.tops)
+    bound = (top + rk[: top.shape[1]]).min(axis=1)
+    if top.shape[1] >= k:
+        bound = np.minimum(bound, np.partition(top, k - 1, axis=1)[:, k - 1])
+
+    def within(d, rows, cols):
+        return (d - r[cols] <= bound[rows] * (1.0 + _SLACK) + _TINY + (d + r[cols]) * _SLACK) & (n[cols] > 0)
+
+    found = []
+    for rows, cols, d in tree.visit(x, bound, top):
+        least = (d + rk[cols]).min(axis=1)
+        if d.shape[1] >= k:
+            least = np.minimum(least, np.partition(d, k - 1, axis=1)[:, k - 1])
+        bound[rows] = np.minimum(bound[rows], least)
+        i, j = np.nonzero(within(d, rows[:, None], cols[None, :]))
+        found.append((rows[i], cols[j], d[i, j]))
+    rows, cols, d = (np.concatenate(c) for c in zip(*found))
+    kept = within(d, rows, cols)
+    return bound * (1.0 + _SLACK) + _TINY, rows[kept], cols[kept], d[kept]
+
+
 def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k: int):
     """Arrow batch function: for every query row, the (cell, sub-block) pairs that can hold a k-nearest row.
 
-    It computes the search radius R from three upper bounds on the k-th nearest
-    distance and keeps the cells whose lower bound d_j - r_j is within R. Both
-    tests carry a slack relative to the magnitudes involved, so rounding can
-    only add candidates. Each output row also carries _dq, the query's distance
+    Each output row also carries the search radius _R, and _dq, the query's distance
     to the cell's pivot, for the per-row triangle test after the join.
     """
 
-    most = max((len(c["pivots"]) for c in cells.values()), default=0)
+    most = max((int(np.sqrt(len(c["pivots"]))) for c in cells.values()), default=0)
 
     def run(batches):
+        trees = {key: PivotTree(c["pivots"], c["r"]) for key, c in cells.items()}
         for batch in _small(batches, most):
             x = _matrix(batch, "_qf", dims)
             rows, cell_ix, sub_ix, to_pivot = [], [], [], []
@@ -101,35 +172,14 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
                 c = cells.get(key)
                 if c is None:
                     continue
-                d = _pivot_distances(x[ix], c["pivots"])
-                n, r, rk, nsub = c["n"], c["r"], c["rk"], c["nsub"]
-                bound = np.full(len(ix), np.inf)
-                if d.shape[1] >= k:
-                    bound = np.minimum(bound, np.partition(d, k - 1, axis=1)[:, k - 1])
-                has_rk = rk >= 0
-                if has_rk.any():
-                    bound = np.minimum(bound, (d[:, has_rk] + rk[has_rk]).min(axis=1))
-                loose = ~np.isfinite(bound)
-                if loose.any():
-                    full = n > 0
-                    ub = d[loose][:, full] + r[full]
-                    order = np.argsort(ub, axis=1, kind="stable")
-                    cum = np.cumsum(n[full][order], axis=1)
-                    reach = cum >= k
-                    first = np.where(reach.any(axis=1), reach.argmax(axis=1), -1)
-                    found = np.take_along_axis(np.take_along_axis(ub, order, axis=1), np.maximum(first, 0)[:, None], axis=1)[:, 0]
-                    bound[loose] = np.where(first >= 0, found, np.inf)
-                big = bound * (1.0 + _SLACK) + _TINY
-                within = (d - r <= big[:, None] + (d + r) * _SLACK) & (n > 0)
-                qi, cj = np.nonzero(within)
-                reps = nsub[cj]
+                radius[ix], qi, cj, d = near_cells(trees[key], c, x[ix], k)
+                reps = c["nsub"][cj]
                 total = int(reps.sum())
                 starts = np.repeat(np.cumsum(reps) - reps, reps)
                 rows.append(np.repeat(ix[qi], reps))
                 cell_ix.append(np.repeat(cj, reps).astype(np.int32))
-                to_pivot.append(np.repeat(d[qi, cj], reps))
+                to_pivot.append(np.repeat(d, reps))
                 sub_ix.append((np.arange(total) - starts).astype(np.int32))
-                radius[ix] = big
             if not rows:
                 continue
             take, cell, sub, dq = (np.concatenate(c) for c in (rows, cell_ix, sub_ix, to_pivot))
@@ -144,4 +194,44 @@ def candidate_blocks(by: Sequence[str], cells: dict[tuple, dict], dims: int, k:
     return run
 
 
+def nearest_in_block(by: Sequence[str], dims: int, k: int):
+    """Cogroup function: the k nearest of a block's training rows for each of a block's query rows.
+
+    A matrix product finds the pairs that can be among the k nearest within its
+    rounding error; only their distances are added up exactly, position by position.
+    """
+
+    def run(key, query: pa.Table, train: pa.Table) -> pa.Table:
+        query, train = query.combine_chunks(), train.combine_chunks()
+        taken, close, distance = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        if query.num_rows and train.num_rows:
+            order = np.empty(train.num_rows, np.int64)
+            order[pa.compute.sort_indices(train["neighbor_id"]).to_numpy()] = np.arange(train.num_rows)
+            q, t = _matrix(query, "_qf", dims), _matrix(train, "_tf", dims)
+            tt, last = (t * t).sum(axis=1), min(k, len(t)) - 1
+            step = max(1, _CHUNK_ELEMENTS // len(t))
+            for start in range(0, len(q), step):
+                part = q[start : start + step]
+                size = (part * part).sum(axis=1)
+                near = size[:, None] + tt - 2.0 * (part @ t.T)
+                most = np.partition(near, last, axis=1)[:, last] + (size + tt.max()) * (_SLACK / 1000 * dims)
+                i, j = np.nonzero(near <= most[:, None])
+                total = np.zeros(len(i))
+                for p in range(dims):
+                    total += (part[i, p] - t[j, p]) ** 2
+                d = np.sqrt(total)
+                best = np.lexsort((order[j], d, i))
+                i, j, d = i[best], j[best], d[best]
+                rank = np.arange(len(i)) - np.searchsorted(i, i)
+                kept = rank < k
+                taken.append(i[kept] + start)
+                close.append(j[kept])
+                distance.append(d[kept])
+        rows, near = query.take(pa.array(np.concatenate(taken))), train.take(pa.array(np.concatenate(close)))
+        columns = {c: rows[c] for c in [*by, "id"]} | {c: near[c] for c in ("neighbor_id", "neighbor_label")}
+        return pa.table(columns | {"distance": pa.array(np.concatenate(distance))})
+
+    return run
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
