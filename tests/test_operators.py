@@ -265,6 +265,25 @@ def test_align_refuses_unmatched_and_repeated_ids(spark):
     assert align_predictions(missing, truth, strict=False).count() == 1
 
 
+def test_alignment_computes_the_predictions_once(spark, tmp_path):
+    """Each computation of a prediction leaves a file of its own."""
+    folder = str(tmp_path)
+
+    def computed(batches):
+        import tempfile
+
+        for batch in batches:
+            for _ in range(batch.num_rows):
+                tempfile.mkstemp(dir=folder)
+            yield batch
+
+    rows = spark.createDataFrame([(i, "a") for i in range(20)], "id long, prediction string").mapInArrow(computed, "id long, prediction string")
+    truth = spark.createDataFrame([(i, "a" if i else "b") for i in range(20)], "id long, label string")
+    aligned = align_predictions(rows, truth)
+    assert aligned.count() == 20 and aligned.where("correct").count() == 19
+    assert len(list(tmp_path.iterdir())) == 20
+
+
 def test_fold_mean_skips_folds_without_the_class(spark):
     rows = [(0, "a", 1.0), (1, "a", 0.5), (2, "a", 0.0), (1, "b", 1.0)]
     long = spark.createDataFrame(rows, "fold int, label string, value double").withColumn("metric", F.lit("recall"))

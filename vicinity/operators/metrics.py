@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 
 class UnmatchedPredictionError(ValueError):
     """A prediction without exactly one truth row, or a truth row without a prediction."""
@@ -23,33 +25,35 @@ def align_predictions(
     """Pair each prediction with its true label by id.
 
     With ``strict`` the job fails when an id is on one side only or appears twice
-    on either side; the check is one aggregate over a full outer join. Without it
-    the result is a plain inner join.
+    on either side. The pairs are written once, and the bad ones counted meanwhile,
+    so predictions that take a search to compute are computed once; the result is
+    the written table. Without it the result is a lazy inner join.
     """
     p = predictions.select(F.col(id_col).alias("id"), "prediction")
     t = truth.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     if strict:
-        pc = p.groupBy("id").agg(F.count(F.lit(1)).alias("_np"))
-        tc = t.groupBy("id").agg(F.count(F.lit(1)).alias("_nt"))
-        bad = (
-            pc.join(tc, on="id", how="full_outer")
-            .where(F.coalesce(F.col("_np"), F.lit(0)) != 1)
-            .union(
-                pc.join(tc, on="id", how="full_outer").where(F.coalesce(F.col("_nt"), F.lit(0)) != 1)
-            )
-            .select("id")
-            .limit(5)
-            .collect()
-        )
-        if bad:
-            raise UnmatchedPredictionError(
-                "ids without exactly one prediction and one truth row: " + ", ".join(str(r["id"]) for r in bad)
-            )
+        return _aligned(p, t)
     return p.join(t, on="id", how="inner").select(
         "id", "label", "prediction", (F.col("label") == F.col("prediction")).alias("correct")
     )
 
 
+def _aligned(p: DataFrame, t: DataFrame) -> DataFrame:
+    """The written pairs of predictions (id, prediction) and truth (id, label), checked to match one to one."""
+    both = p.select("id", "prediction", F.lit(None).cast(t.schema["label"].dataType).alias("label"), F.lit(1).alias("_p"))
+    both = both.union(t.select("id", F.lit(None).cast(p.schema["prediction"].dataType), "label", F.lit(0)))
+    found = both.groupBy("id").agg(F.max("label").alias("label"), F.max("prediction").alias("prediction"), F.sum("_p").alias("_np"), F.count(F.lit(1)).alias("_n"))
+    bad = (F.col("_np") != 1) | (F.col("_n") != 2)
+    seen = Observation()
+    folder = new_run_dir(p.sparkSession, "aligned")
+    found.observe(seen, F.count_if(bad).alias("bad")).write.parquet(folder)
+    written = p.sparkSession.read.schema(found.schema).parquet(folder)
+    if seen.get["bad"]:
+        ids = ", ".join(str(r["id"]) for r in written.where(bad).select("id").limit(5).collect())
+        raise UnmatchedPredictionError(f"ids without exactly one prediction and one truth row: {ids}")
+    return written.select("id", "label", "prediction", (F.col("label") == F.col("prediction")).alias("correct"))
+
+
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per occurring (label, prediction) pair: ``by`` columns, label, prediction, n."""
     return scored.groupBy(*by, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))

@@ -53,6 +53,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..functions.vectors import UNROLL_LIMIT, euclidean
+from ..session import new_run_dir
 from .pivot_kernels import SLACK, assign_cells, candidate_blocks, nearest_in_block
 
 DistanceFn = Callable[[Column, Column], Column]
@@ -207,7 +208,8 @@ def _closest(pairs: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
 class NeighborIndex:
     """Training rows arranged for repeated exact k-nearest searches.
 
-    Built once by :func:`build_index` (dedupe, pivots, cells and their summary);
+    Built once by :func:`build_index` (dedupe, pivots, cells and their summary), which
+    writes the rows into the workspace;
     :meth:`search` then plans the pruned join for any query table, so a stream
     can classify each micro-batch against the same prepared training rows.
     """
@@ -268,10 +270,6 @@ class NeighborIndex:
         t_side = self.rows.join(F.broadcast(hot), keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         return q_side.drop("_parts"), t_side.drop("_parts")
 
-    def release(self) -> None:
-        """Drop the cached training rows."""
-        self.rows.unpersist()
-
 
 def build_index(
     train: DataFrame,
@@ -308,7 +306,9 @@ def build_index(
     assigned_schema = StructType(
         train_r.schema.fields + [StructField("_cell", IntegerType(), False), StructField("_dc", DoubleType(), False)]
     )
-    train_c = train_r.mapInArrow(assign_cells(by, pivots, dims), assigned_schema).persist()
+    folder = new_run_dir(train.sparkSession, "neighbor-index")
+    train_r.mapInArrow(assign_cells(by, pivots, dims), assigned_schema).write.parquet(folder)
+    train_c = train.sparkSession.read.schema(assigned_schema).parquet(folder)
 
     cell_w = Window.partitionBy(*by, "_cell").orderBy("_dc", "_id")
     kth = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..functions.vectors import UNROLL_LIMIT
@@ -76,19 +76,25 @@ def _scaled(features: Column, lo: Column, hi: Column, dims: int) -> Column:
     return F.array(*parts)
 
 
+def fitted_row(stats: DataFrame) -> Row:
+    """The single row of statistics fitted without groups; an error when there was no training row."""
+    row = stats.first()
+    if row is None or row["n_rows"] == 0:
+        raise ValueError("min-max scaling needs at least one training row")
+    return row
+
+
 def apply_minmax(
-    df: DataFrame, stats: DataFrame, dims: int, by: Sequence[str] = (), features_col: str = "features"
+    df: DataFrame, stats: DataFrame | Row, dims: int, by: Sequence[str] = (), features_col: str = "features"
 ) -> DataFrame:
     """Replace each feature x_i by (x_i - lo_i) / (hi_i - lo_i), or 0.0 where hi_i = lo_i; no clipping.
 
-    Without groups the statistics are one small row (2 x dims doubles), read once
-    and inlined as constants. With groups they are one row per group, joined by
+    Without groups the statistics are one small row (2 x dims doubles), inlined as
+    constants; pass the row of :func:`fitted_row` to scale several tables by one fit. With groups they are one row per group, joined by
     a broadcast whose size is bounded by the number of groups.
     """
     if not by:
-        row = stats.first()
-        if row is None or row["n_rows"] == 0:
-            raise ValueError("min-max scaling needs at least one training row")
+        row = stats if isinstance(stats, Row) else fitted_row(stats)
         lo = F.array(*[F.lit(float(v)) for v in row["lo"]])
         hi = F.array(*[F.lit(float(v)) for v in row["hi"]])
         return df.withColumn(features_col, _scaled(F.col(features_col), lo, hi, dims))

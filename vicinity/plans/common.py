@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tuning
 from ..operators.metrics import class_report
 from ..operators.neighbors import majority_vote, nearest_neighbors
 from ..operators.sampling import train_test_split
-from ..operators.scaling import apply_minmax, fit_minmax
+from ..operators.scaling import apply_minmax, fit_minmax, fitted_row
 
 REPORT_COLUMNS = ("label", "support", "precision", "recall", "f1", "accuracy")
 
@@ -32,7 +32,7 @@ class Holdout:
     split: DataFrame  # id, label, split, plus the input columns
     train: DataFrame  # id, features, label (scaled when scaling is on)
     test: DataFrame  # id, features, label (scaled likewise)
-    stats: DataFrame | None  # lo, hi, n_rows
+    stats: Row | None  # lo, hi, n_rows
     neighbors: DataFrame  # id, rank, neighbor_id, neighbor_label, distance
     votes: DataFrame  # id, prediction, votes
     predictions: DataFrame  # id, label, prediction
@@ -54,9 +54,8 @@ def holdout(
     test = split.where(F.col("split") == "test").select("id", "features", "label")
     stats = None
     if scale:
-        stats = fit_minmax(train, dims)
-        train = apply_minmax(train, stats, dims)
-        test = apply_minmax(test, stats, dims)
+        stats = fitted_row(fit_minmax(train, dims))
+        train, test = (apply_minmax(side, stats, dims) for side in (train, test))
     elif check_training and train.limit(1).count() == 0:
         raise EmptyTrainingError("the training set is empty")
     nn = nearest_neighbors(train, test.select("id", "features"), k, dims)

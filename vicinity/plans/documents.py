@@ -6,6 +6,8 @@ lower-case code points) in the whole text; length counts code points.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ DIMS = len(LETTERS)
 K = 5
 
 
-def letter_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """doc_id and features = count of each letter / number of characters, for non-empty texts."""
+def letter_features(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the ``keep`` columns and features = count of each letter / number of characters, for non-empty texts."""
     text = F.col(text_col)
     n = F.length(text).cast("double")
     shares = [((F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))).cast("double") / n) for ch in LETTERS]
-    return docs.where(text.isNotNull() & (F.length(text) > 0)).select("doc_id", F.array(*shares).alias("features"))
+    return docs.where(text.isNotNull() & (F.length(text) > 0)).select("doc_id", *keep, F.array(*shares).alias("features"))
 
 
 def document_letter_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +34,7 @@ def document_letter_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _language_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").where(F.col("lang").isNotNull())
-    feats = letter_features(docs.select("doc_id", "text"))
-    return feats.join(docs.select("doc_id", "lang"), on="doc_id").select(
-        F.col("doc_id").alias("id"), "features", F.col("lang").alias("label")
-    )
+    return letter_features(docs, keep=["lang"]).select(F.col("doc_id").alias("id"), "features", F.col("lang").alias("label"))
 
 
 def document_language_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ..functions.text import parse_amount
 from ..operators import tuning
 from ..operators.folds import assign_folds, inclusive_range_folds
 from ..operators.layout import spread_scan
-from ..operators.metrics import accuracy_summary, confusion_counts
+from ..operators.metrics import accuracy_summary, class_report, confusion_counts
 from ..operators.neighbors import majority_vote, nearest_neighbors, pairwise_distances
 from ..operators.sampling import (
     bernoulli_sample,
@@ -31,7 +31,7 @@ from ..operators.sampling import (
     train_test_split,
     train_test_split_unseeded,
 )
-from ..operators.scaling import apply_minmax, fit_minmax, minmax_long
+from ..operators.scaling import apply_minmax, fit_minmax, fitted_row, minmax_long
 from ..session import new_run_dir
 from ..sources.export import classify_lines, company_rows, export_line_ids, quarantine_rows, split_lines
 from ..sources.files import read_export_files
@@ -74,6 +74,13 @@ def sample(lines: DataFrame) -> DataFrame:
     return bernoulli_sample(companies(lines), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
+def kept_sample(lines: DataFrame) -> DataFrame:
+    """The sample as a written table, so that jobs that read it several times parse the export once."""
+    folder = new_run_dir(lines.sparkSession, "sample")
+    sample(lines).write.parquet(folder)
+    return lines.sparkSession.read.parquet(folder)
+
+
 def csv_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line split into its unquoted fields, with the field count."""
     return split_lines(export_lines(spark, data_dir)).select("file_name", "line_no", "fields", "n_fields")
@@ -176,7 +183,7 @@ def holdout_complement_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_holdout(lines: DataFrame, scale: bool = True) -> Holdout:
     """The main hold-out experiment over the sample of ``lines``."""
-    return holdout(sample(lines), DIMS, k=K, train_fraction=TRAIN_FRACTION, seed=SPLIT_SEED, scale=scale)
+    return holdout(kept_sample(lines), DIMS, k=K, train_fraction=TRAIN_FRACTION, seed=SPLIT_SEED, scale=scale)
 
 
 def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,15 +220,13 @@ def majority_vote_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_holdout(export_lines(spark, data_dir)).votes
 
 
-def _with_names(run: Holdout, lines: DataFrame) -> DataFrame:
-    names = sample(lines).select("id", "name")
-    return run.predictions.join(names, on="id", how="inner").select("id", "name", "label", "prediction")
+def _with_names(run: Holdout) -> DataFrame:
+    return run.predictions.join(run.split.select("id", "name"), on="id", how="inner").select("id", "name", "label", "prediction")
 
 
 def funding_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted status of every held-out company next to its true status."""
-    lines = export_lines(spark, data_dir)
-    return _with_names(main_holdout(lines), lines)
+    return _with_names(main_holdout(export_lines(spark, data_dir)))
 
 
 def run_main(spark: SparkSession, lines: DataFrame, out_dir: str, scale: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -232,8 +237,6 @@ def run_main(spark: SparkSession, lines: DataFrame, out_dir: str, scale: bool =
     preds = run.predictions.join(s.select("id", "name"), on="id").select("id", "name", "label", "prediction")
     preds.write.mode("errorifexists").parquet(f"{out_dir}/predictions")
     preds_back = spark.read.parquet(f"{out_dir}/predictions")
-    from ..operators.metrics import class_report
-
     public_report(class_report(preds_back)).write.mode("errorifexists").parquet(f"{out_dir}/report")
     return preds_back, spark.read.parquet(f"{out_dir}/report")
 
@@ -300,7 +303,7 @@ def funding_unknown_status(spark: SparkSession, data_dir: str) -> DataFrame:
     comp = load_companies(spark, lines, out_dir)
     s = train_test_split(bernoulli_sample(comp, SAMPLE_FRACTION, SAMPLE_SEED), TRAIN_FRACTION, SPLIT_SEED)
     train = s.where((F.col("split") == "train") & (F.col("label") != "")).select("id", "features", "label")
-    stats = fit_minmax(train, DIMS)
+    stats = fitted_row(fit_minmax(train, DIMS))
     train = apply_minmax(train, stats, DIMS)
     query = apply_minmax(comp.where(F.col("label") == ""), stats, DIMS)
     votes = majority_vote(nearest_neighbors(train, query.select("id", "features"), K, DIMS))
@@ -312,20 +315,19 @@ def funding_unknown_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write predictions and the class report as CSV with a header; return the predictions read back.
 
-    The report is read back too, and the job fails if it changed on the way.
+    The report is scored from the predictions read back, so the search runs once. It
+    is read back too, and the job fails if it changed on the way.
     """
-    lines = export_lines(spark, data_dir)
     out_dir = new_run_dir(spark, "results")
-    run = main_holdout(lines)
-    preds = _with_names(run, lines)
-    write_csv_table(preds, f"{out_dir}/predictions")
-    report = public_report(run.report).persist()
+    write_csv_table(_with_names(main_holdout(export_lines(spark, data_dir))), f"{out_dir}/predictions")
+    predictions = read_csv_table(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
+    report = public_report(class_report(predictions)).persist()
     write_csv_table(report, f"{out_dir}/report")
     read = read_report_csv(spark, f"{out_dir}/report")
     if read.exceptAll(report).union(report.exceptAll(read)).count():
         raise ValueError(f"the class report in {out_dir}/report differs from the one written")
     report.unpersist()
-    return read_csv_table(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
+    return predictions
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -353,7 +355,7 @@ def fold_minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_predictions(lines: DataFrame, ks, scale: bool = True, scheme: str = "contiguous") -> DataFrame:
-    folded = tuning.make_folds(sample(lines), FOLDS, scheme=scheme)
+    folded = tuning.make_folds(kept_sample(lines), FOLDS, scheme=scheme)
     return tuning.fold_predictions(folded, DIMS, ks, scale=scale)
 
 
@@ -371,7 +373,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sweep(lines: DataFrame, scale: bool = True) -> DataFrame:
-    return tuning.k_sweep(sample(lines), DIMS, SWEEP_KS, FOLDS, scale=scale)
+    return tuning.k_sweep(kept_sample(lines), DIMS, SWEEP_KS, FOLDS, scale=scale)
 
 
 def _written_sweep(lines: DataFrame, folder: str) -> DataFrame:
@@ -400,7 +402,7 @@ def k_sweep_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def k_sweep_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep under the legacy scoring (raw-id folds, raw features for precision and f1)."""
-    return tuning.legacy_scoring_sweep(sample(export_lines(spark, data_dir)), DIMS, SWEEP_KS, FOLDS)
+    return tuning.legacy_scoring_sweep(kept_sample(export_lines(spark, data_dir)), DIMS, SWEEP_KS, FOLDS)
 
 
 def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,9 +438,6 @@ def main_classifier(lines: DataFrame):
 
     s = train_test_split(sample(lines), TRAIN_FRACTION, SPLIT_SEED)
     train = s.where(F.col("split") == "train").select("id", "features", "label")
-    stats = fit_minmax(train, DIMS)
-    row = stats.first()
-    if row is None or row["n_rows"] == 0:
-        raise EmptyTrainingError("the training set is empty")
-    index = build_index(apply_minmax(train, stats, DIMS), K, DIMS)
+    row = fitted_row(fit_minmax(train, DIMS))
+    index = build_index(apply_minmax(train, row, DIMS), K, DIMS)
     return StreamClassifier(index, [float(v) for v in row["lo"]], [float(v) for v in row["hi"]])

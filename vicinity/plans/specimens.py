@@ -14,7 +14,7 @@ from ..operators import tuning
 from ..operators.metrics import align_predictions as align
 from ..operators.neighbors import majority_vote, nearest_neighbors
 from ..operators.sampling import train_test_split
-from ..operators.scaling import apply_minmax, fit_minmax
+from ..operators.scaling import apply_minmax, fit_minmax, fitted_row
 from ..session import new_run_dir
 from ..sources.results import write_curve_files
 from .common import cross_validation, holdout, public_report, read_table
@@ -107,7 +107,7 @@ def neighbor_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     train = labelled(spark, data_dir).select("id", "features", "label")
     lab_ids = read_table(spark, data_dir, "specimen_labels").select(F.col("specimen_id").alias("id"))
     query = measured(spark, data_dir).join(lab_ids, on="id", how="left_anti")
-    stats = fit_minmax(train, DIMS)
+    stats = fitted_row(fit_minmax(train, DIMS))
     nn = nearest_neighbors(apply_minmax(train, stats, DIMS), apply_minmax(query, stats, DIMS), K, DIMS)
     out = new_run_dir(spark, "specimen-classify")
     majority_vote(nn).select("id", "prediction").write.mode("errorifexists").parquet(f"{out}/predicted_species")
@@ -116,8 +116,10 @@ def neighbor_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specimen_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold recall, precision and f1 per species for k = 1..10; writes the curve files."""
-    sweep = tuning.k_sweep(labelled(spark, data_dir), DIMS, tuple(range(1, 11)), 5).persist()
-    write_curve_files(sweep, new_run_dir(spark, "specimen-curves"))
+    folder = new_run_dir(spark, "specimen-curves")
+    tuning.k_sweep(labelled(spark, data_dir), DIMS, tuple(range(1, 11)), 5).write.parquet(f"{folder}/sweep")
+    sweep = spark.read.parquet(f"{folder}/sweep")
+    write_curve_files(sweep, f"{folder}/files")
     return sweep
 
 
