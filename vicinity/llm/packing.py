@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ordering import dense_positions
+from .places import join_notes, with_places
 from .scratch import Scratch
 from .tokens import word_encoder
 
@@ -109,14 +110,14 @@ def plan_packing(counts: dict[int, int], window: int) -> PackingPlan:
     return PackingPlan(*np.array(sorted(runs), np.int64).reshape(-1, 5).T)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` token ids with little padding.
 
     Takes ``doc_id`` and ``text``; further columns are ignored. A null or empty text
     is its end id alone; repeated rows are packed each. Returns one row per piece:
     ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids_crc32``,
     ``doc_tokens``, ``piece``, ``sequence_id``, ``offset`` and ``ids`` (the ids as
-    little-endian binary). An empty table gives no rows.
+    little-endian binary; left out without ``with_ids``). An empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "packing")
     pieces = scratch.keep(document_pieces(docs, tokenizer_file, window, end_id), "pieces")
@@ -130,8 +131,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 2048, end
         for batch in batches:
             length = batch["length"].to_numpy()
             sequence, offset = plan.place(length, batch["pos"].to_numpy() - shorter[length])
-            yield pa.RecordBatch.from_arrays([batch["piece"], pa.array(sequence), pa.array(offset)], names=["piece", "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch["file"], batch["at"], pa.array(sequence), pa.array(offset)], names=["file", "at", "sequence_id", "offset"])
 
-    placed = dense_positions(pieces.select("length", "piece"), ["length", "piece"]).select("length", "piece", "pos")
-    placed = scratch.keep(placed.mapInArrow(place, "piece long, sequence_id long, offset long"), "places")
-    return pieces.join(placed, "piece").select(*PIECE_COLUMNS, "sequence_id", "offset", "ids")
+    rows = with_places(pieces.select(*PIECE_COLUMNS, *["ids"] * with_ids), scratch)
+    ranked = dense_positions(rows.select("row.length", "row.piece", "file", "at"), ["length", "piece"]).select("length", "file", "at", "pos")
+    places = ranked.mapInArrow(place, "file long, at long, sequence_id long, offset long")
+    return join_notes(rows, places, scratch).select(*[f"row.{c}" for c in PIECE_COLUMNS], "sequence_id", "offset", *["row.ids"] * with_ids)

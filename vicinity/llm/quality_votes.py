@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import Scratch, row_key
+from .scratch import Scratch
 
 #: The characters that separate words, as a regular expression and as a plain list.
 WHITE_SPACE, SPACES = r"[\x20\x09-\x0D]+", " \t\n\x0b\f\r"
@@ -203,12 +203,9 @@ def quality_verdicts(docs: DataFrame, least_probability: float = 0.5) -> DataFra
 def keep_good_documents(docs: DataFrame, least_probability: float = 0.5) -> DataFrame:
     """The documents that pass the hard limits and are probably good, with all their columns.
 
-    The counts are written once, without the texts, for both the fit and the
-    verdicts. Rows equal in ``doc_id`` and ``text`` share their verdict.
+    The documents are written once with their counts, so the fit reads the counts
+    alone and the verdicts filter the written rows: no text is shuffled.
     """
-    scratch = Scratch(docs.sparkSession, "quality")
-    counted = text_features(docs.select(row_key().alias("row_key"), "text")).select("row.row_key", "features")
-    counted = scratch.keep(counted, "features")
+    counted = Scratch(docs.sparkSession, "quality").keep(text_features(docs), "features")
     model = fit_vote_model(counted.select(vote_columns(F.col("features")).alias("votes")))
-    kept = scratch.keep(judge(counted, model, least_probability).where("kept").select("row_key").distinct(), "kept")
-    return docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(kept, "row_key", "left_semi").select("row.*")
+    return judge(counted, model, least_probability).where("kept").select("row.*")

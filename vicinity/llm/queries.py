@@ -40,7 +40,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2048 token ids."""
-    packed = pack_documents(_table(spark, data_dir, "documents"), tokenizer_path())
+    packed = pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(), with_ids=False)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .grouped import sorted_runs
+from .places import join_notes, with_places
 from .scratch import Scratch, row_key
 
 SEGMENTS, SEGMENT_BITS = 8, 8
@@ -201,10 +202,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Rows that are equal in ``doc_id`` and ``text`` count as one document, of which one row stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("row_key") == F.col("first_key")).groupBy("row_key").agg(F.count("*").alias("copies"))
-    firsts = Scratch(docs.sparkSession, "simhash-firsts").keep(firsts, "firsts")
-    kept = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(firsts, "row_key")
-    once = kept.where("copies = 1").select("row")
-    repeated = kept.where("copies > 1").groupBy("row_key").agg(F.first("row").alias("row")).select("row")
-    return once.union(repeated).select("row.*")
+    scratch = Scratch(docs.sparkSession, "simhash-firsts")
+    placed = with_places(docs, scratch)
+    groups = near_duplicate_groups(placed.select("row.doc_id", "row.text"), shingle_words, max_distance)
+    firsts = groups.where(F.col("row_key") == F.col("first_key")).select("row_key").distinct()
+    keyed = placed.select(F.xxhash64("row.doc_id", "row.text").alias("row_key"), F.struct("file", "at").alias("place"))
+    kept = keyed.join(firsts, "row_key").groupBy("row_key").agg(F.min("place").alias("place"))
+    return join_notes(placed, kept.select("place.*"), scratch).select("row.*")
