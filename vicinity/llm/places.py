@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from .scratch import Scratch, open_files
 
@@ -57,8 +58,8 @@ class _Notes:
             self.held = self.held.slice(int(np.searchsorted(self.held["at"].to_numpy(), last, side="right")))
 
 
-def join_notes(placed: DataFrame, notes: DataFrame, scratch: Scratch, name: str = "notes") -> DataFrame:
-    """The rows of ``placed`` that ``notes`` names, with the further columns of ``notes``.
+def join_notes(placed: DataFrame, notes: DataFrame, scratch: Scratch, name: str = "notes", every: bool = False) -> DataFrame:
+    """The rows of ``placed`` that ``notes`` names, or ``every`` row, with the further columns of ``notes``.
 
     ``notes`` has ``file``, ``at`` and any other columns, at most one row for each
     place. Only the notes are shuffled.
@@ -69,6 +70,8 @@ def join_notes(placed: DataFrame, notes: DataFrame, scratch: Scratch, name: str
     ordered = notes.repartitionByRange(parts, "file", "at").sortWithinPartitions("file", "at")
     ordered.write.partitionBy("file").parquet(folder)
 
+    kinds = [to_arrow_type(notes.schema[c].dataType) for c in further]
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         notes_of, current = None, None
         for batch in batches:
@@ -83,16 +86,17 @@ def join_notes(placed: DataFrame, notes: DataFrame, scratch: Scratch, name: str
                     notes_of = _Notes(folder, int(files[start]), int(at[0]))
                 current = files[start], at[-1]
                 held = notes_of.upto(int(at[-1]))
-                if held is None:
-                    continue
-                noted = held["at"].to_numpy()
+                noted = held["at"].to_numpy() if held is not None else np.zeros(0, np.int64)
                 found = np.searchsorted(noted, at)
-                kept = np.flatnonzero(noted[np.minimum(found, len(noted) - 1)] == at) if len(noted) else np.zeros(0, np.int64)
-                chosen = held.take(pa.array(found[kept]))
-                columns = [part.column("row").take(pa.array(kept)), *[chosen[c].combine_chunks() for c in further]]
-                columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns]
-                yield pa.RecordBatch.from_arrays(columns, ["row", *further])
+                has = noted[np.minimum(found, len(noted) - 1)] == at if len(noted) else np.zeros(len(at), bool)
+                if every and not has.any():
+                    yield pa.RecordBatch.from_arrays([part.column("row"), *[pa.nulls(len(at), k) for k in kinds]], ["row", *further])
+                elif has.any():
+                    kept = np.arange(len(at)) if every else np.flatnonzero(has)
+                    chosen = held.take(pa.array(found[kept], mask=~has[kept]))
+                    columns = [chosen[c].combine_chunks().cast(k) for c, k in zip(further, kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(kept)), *columns], ["row", *further])
                 notes_of.drop(int(at[-1]))
 
-    schema = StructType([placed.schema["row"], *[notes.schema[c] for c in further]])
+    schema = StructType([placed.schema["row"], *[StructField(c, notes.schema[c].dataType) for c in further]])
     return placed.mapInArrow(look_up, schema)

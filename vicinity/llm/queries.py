@@ -14,6 +14,7 @@ from .curve_shards import shard_by_curve
 from .packing import pack_documents
 from .personal_data import BASE_KINDS, find_personal_data, fit_span_model
 from .quality_votes import base_failed, quality_verdicts
+from .repeated_bytes import remove_repeated_bytes
 from .repeated_passages import repeated_passages
 from .simhash_dedup import near_duplicate_groups
 from .source_divergence import source_divergence
@@ -101,6 +102,12 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summed.select("row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats strings of 200 bytes, and a digest of what is left."""
+    left = remove_repeated_bytes(_table(spark, data_dir, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each source's word frequencies differ from its language and from the language's other sources."""
     return source_divergence(_table(spark, data_dir, "documents"))
