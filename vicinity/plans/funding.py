@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..functions.text import parse_amount
+from ..functions.text import parse_amount, trim_space
 from ..operators import tuning
 from ..operators.folds import assign_folds, inclusive_range_folds
 from ..operators.layout import spread_scan
@@ -36,9 +36,11 @@ from ..session import new_run_dir
 from ..sources.export import classify_lines, company_rows, export_line_ids, quarantine_rows, split_lines
 from ..sources.files import read_export_files
 from ..sources.results import read_csv_table, read_curve_files, write_csv_table, write_curve_files
+from ..streaming.arrivals import first_deliveries, parse_deliveries
 from .common import EmptyTrainingError, Holdout, holdout, public_report, read_table
 
 DIMS = 6
+FIRST_FUNDING_FIELD = 16
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 1
 TRAIN_FRACTION = 0.5
@@ -417,6 +419,53 @@ def funding_metric_curve_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_curve_files(spark, f"{folder}/files")
 
 
+# ---------------------------------------------------------------- checks over time and of new arrivals
+
+
+def funding_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's newly funded companies are predicted from all companies first funded in earlier years.
+
+    The year comes from the first funding date. Every year is a group of one search:
+    a company trains all later years that have companies, at most one copy a year.
+    """
+    loaded = classified(export_lines(spark, data_dir)).where("kind = 'company'")
+    date = trim_space(F.get("fields", FIRST_FUNDING_FIELD))
+    year = F.year(F.when(date.rlike(r"^\d{4}-\d{2}-\d{2}$"), date.try_cast("date")))
+    folder = new_run_dir(spark, "backtest")
+    loaded.select("id", "features", "label", year.alias("year")).where("year is not null").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    years = rows.select("year").distinct()
+    train = rows.withColumnRenamed("year", "first_year").join(F.broadcast(years), F.col("year") > F.col("first_year")).drop("first_year")
+    test = rows.join(F.broadcast(years.agg(F.min("year").alias("first_year"))), F.col("year") > F.col("first_year")).drop("first_year")
+
+    stats = fit_minmax(train, DIMS, by=["year"])
+    scaled, asked = (apply_minmax(side, stats, DIMS, by=["year"]) for side in (train, test))
+    votes = majority_vote(nearest_neighbors(scaled, asked.select("year", "id", "features"), K, DIMS, by=["year"]), by=["year"])
+    labels = train.groupBy("year", "label").agg(F.count(F.lit(1)).alias("n"))
+    guess = labels.groupBy("year").agg(F.sum("n").alias("n_train"), F.min(F.struct(-F.col("n"), "label")).getField("label").alias("guess"))
+    scored = test.select("year", "id", "label").join(votes, ["year", "id"]).join(F.broadcast(guess), "year")
+    right = F.count_if(F.col("label") == F.col("prediction"))
+    n = F.count(F.lit(1))
+    return scored.groupBy("year", "n_train").agg(
+        n.alias("n_test"), right.alias("n_correct"), (right / n).alias("accuracy"), (F.count_if(F.col("label") == F.col("guess")) / n).alias("baseline_accuracy")
+    )
+
+
+def funding_arrival_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each arrived company lies from its fifth nearest exported company, over scaled features.
+
+    Unusual or mistyped figures give large distances. Each delivered line counts once;
+    with fewer than five exported companies the farthest one counts.
+    """
+    exported = load_companies(spark, export_lines(spark, data_dir), new_run_dir(spark, "outliers")).select("id", "features", "label")
+    stats = fitted_row(fit_minmax(exported, DIMS))
+    arrived = parse_deliveries(first_deliveries(read_table(spark, data_dir, "funding_arrivals"))).where("kind = 'company'")
+    asked = apply_minmax(arrived.select(F.struct("source_file", "line_no").alias("id"), "name", "features"), stats, DIMS)
+    near = nearest_neighbors(apply_minmax(exported, stats, DIMS), asked.select("id", "features"), K, DIMS)
+    far = near.groupBy("id").agg(F.max("distance").alias("distance"))
+    return asked.select("id", "name").join(far, "id").select("id.source_file", "id.line_no", "name", "distance")
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -7,7 +7,7 @@ left out. The whole labelled table is used: nothing is sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import tuning
@@ -126,3 +126,17 @@ def specimen_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def specimen_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold mean recall, precision and f1 per species at k = 5."""
     return cross_validation(labelled(spark, data_dir), DIMS, K)
+
+
+def specimen_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled specimens whose five nearest other specimens vote for another species, with both vote counts."""
+    rows = labelled(spark, data_dir).select("id", "features", "label")
+    rows = apply_minmax(rows, fitted_row(fit_minmax(rows, DIMS)), DIMS)
+    # One more than needed: a specimen is its own neighbour, unless enough equal ones come before it.
+    found = nearest_neighbors(rows, rows.select("id", "features"), K + 1, DIMS).where("neighbor_id != id")
+    nearest = Window.partitionBy("id").orderBy("rank")
+    others = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= K)
+    labels = others.groupBy("id").agg(F.collect_list("neighbor_label").alias("near"))
+    doubtful = majority_vote(others).join(labels, "id").join(rows.select("id", "label"), "id").where("prediction != label")
+    own = F.size(F.filter("near", lambda x: x == F.col("label"))).cast("int")
+    return doubtful.select("id", "label", "prediction", F.col("votes").alias("n_votes"), own.alias("n_own_votes"))
