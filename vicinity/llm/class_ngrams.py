@@ -238,12 +238,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     share = float(np.log10(tokens + kinds + 1))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    first_known = END if tokens else END + 1
+
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items = _with_ends(batch["items"])
             labels = classes[items]
             starts = np.flatnonzero(items == END)[:-1]
-            columns = [np.add.reduceat(x[1:], starts) for x in (np.ones(len(items), np.int64), (items >= END).astype(np.int64), add_one[items] - share)]
+            columns = [np.add.reduceat(x[1:], starts) for x in (np.ones(len(items), np.int64), (items >= first_known).astype(np.int64), add_one[items] - share)]
             score = np.add.reduceat(follow[labels[:-1], labels[1:]] + emit[items[1:]], starts)
             names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["held_out"], *map(pa.array, [*columns, score])], names=names)

@@ -109,7 +109,7 @@ class BundleReader:
 
 
 def write_archives(pages: DataFrame, scratch: Scratch) -> DataFrame:
-    """Write a record for every page; returns the index: ``file``, ``frame``, ``at`` and ``size`` of each record.
+    """Write a record for every page; returns the index: ``page_id``, ``file``, ``frame``, ``at`` and ``size`` of each record.
 
     Each task writes files of its own under new names. Only the files that the
     index names count, so a task that ran twice does no harm.
@@ -127,26 +127,31 @@ def write_archives(pages: DataFrame, scratch: Scratch) -> DataFrame:
         files, path = open_files(folder)
         files.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
-        writer, index = None, []
+        writer, index, id_kind = None, [], None
         for batch in batches:
+            id_kind = batch["page_id"].type
             fields = batch.select(["page_id", "url", "digest", "refers_to"]).to_pylist()
             for page, html in zip(fields, batch["html"], strict=True):
                 writer = writer or BundleWriter(files.open_output_stream(f"{path}/{name}", compression=None))
                 record = warc_record(page, html.as_py().encode())
-                index.append((name, *writer.add(record), len(record)))
+                index.append((page["page_id"], name, *writer.add(record), len(record)))
         if writer:
             writer.close()
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*index, strict=True)], names=["file", "frame", "at", "size"])
+            kinds = [id_kind, pa.string(), pa.int64(), pa.int64(), pa.int64()]
+            columns = [pa.array(c, k) for c, k in zip(zip(*index, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "file", "frame", "at", "size"])
 
-    return scratch.keep(rows.mapInArrow(write, "file string, frame long, at long, size long"), "index")
+    return scratch.keep(rows.mapInArrow(write, f"page_id {pages.schema['page_id'].dataType.simpleString()}, file string, frame long, at long, size long"), "index")
 
 
 def read_archives(index: DataFrame, folder: str, id_type: str) -> DataFrame:
     """Read the records that ``index`` names: ``page_id``, payload length and SHA-1, record type and ``refers_to``.
 
-    Each frame is read and unpacked once. The payload of a response is hashed again and compared with its record's digest.
+    Files are dealt out over the tasks, and each is opened once. Each frame is read and unpacked once. The payload of a response is hashed again and compared with its record's digest.
     """
     frames = index.groupBy("file", "frame").agg(F.collect_list(F.struct("at", "size")).alias("records"))
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = frames.repartition(tasks, "file").sortWithinPartitions("file", "frame")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
@@ -173,6 +178,24 @@ def read_archives(index: DataFrame, folder: str, id_type: str) -> DataFrame:
     return records.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
 
 
+def read_page(index: DataFrame, folder: str, page_id: object) -> tuple[dict[str, str], bytes] | None:
+    """The header fields and payload of one page, from the one frame that holds it; None if the index lacks the page.
+
+    A page that refers to another with the same payload takes that one's.
+    """
+    row = index.where(F.col("page_id").cast("string") == str(page_id)).first()
+    if row is None:
+        return None
+    files, path = open_files(folder)
+    with files.open_input_file(f"{path}/{row['file']}") as stream:
+        content = BundleReader(stream).frame(row["frame"])
+    fields, _, payload = parse_record(content[row["at"] : row["at"] + row["size"]])
+    if fields["WARC-Type"] == "revisit":
+        original = read_page(index, folder, fields["WARC-Refers-To"][10:-1])
+        payload = original[1] if original else payload
+    return fields, payload
+
+
 def archive_pages(pages: DataFrame) -> DataFrame:
     """Write all pages to archives and read them back: one row per page.
 
