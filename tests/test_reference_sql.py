@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from vicinity.plans import customers, documents, embeddings, funding, specimens
+from vicinity.plans import baselines, customers, documents, embeddings, funding, specimens
 from vicinity.plans import reference_sql as sql
 
 from .conftest import duck_views, normalized
@@ -61,6 +61,12 @@ CASES = [
     ("toxic_report", documents.document_toxic_report, sql.TOXIC_REPORT_SQL),
     ("customer_features", customers.customer_order_features, sql.CUSTOMER_FEATURES_SQL),
     ("segment_report", customers.customer_segment_report, sql.SEGMENT_REPORT_SQL),
+    ("market_report", funding.funding_market_report, sql.MARKET_REPORT_SQL),
+    ("seed_spread", funding.funding_holdout_seed_spread, sql.SEED_SPREAD_SQL),
+    ("language_distances", documents.document_language_distances, sql.LANGUAGE_DISTANCES_SQL),
+    ("tuned_report", specimens.specimen_tuned_report, sql.SPECIMEN_TUNED_REPORT_SQL),
+    ("fill_missing", specimens.specimen_fill_missing, sql.FILL_MISSING_SQL),
+    ("baselines", baselines.holdout_baselines, sql.HOLDOUT_BASELINES_SQL),
 ]
 
 

@@ -2,7 +2,7 @@
 
 from .hashing import unit_hash
 from .text import csv_split, unquote, is_blank, parse_amount, parse_number
-from .vectors import squared_euclidean, euclidean
+from .vectors import cosine, euclidean, manhattan, squared_euclidean
 
 __all__ = [
     "unit_hash",
@@ -13,4 +13,6 @@ __all__ = [
     "parse_number",
     "squared_euclidean",
     "euclidean",
+    "manhattan",
+    "cosine",
 ]

@@ -116,6 +116,15 @@ def sweep_accuracy(predictions: DataFrame) -> DataFrame:
     ).select(F.col("neighbors").cast("int"), "accuracy", "n_folds")
 
 
+def best_neighbors(predictions: DataFrame) -> int:
+    """The neighbour count with the most correct predictions over all folds together; a tie goes to the smaller one."""
+    right = predictions.groupBy("neighbors").agg(F.count_if(F.col("label") == F.col("prediction")).alias("n"))
+    best = right.agg(F.min(F.struct(-F.col("n"), "neighbors"))["neighbors"]).first()[0]
+    if best is None:
+        raise ValueError("no fold has both training and test rows")
+    return int(best)
+
+
 def legacy_scoring_sweep(
     rows: DataFrame, dims: int, ks: Sequence[int] = tuple(range(1, 11)), folds: int = 5, **search
 ) -> DataFrame:

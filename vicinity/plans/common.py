@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import tuning
 from ..operators.metrics import class_report
-from ..operators.neighbors import majority_vote, nearest_neighbors
+from ..operators.neighbors import DistanceFn, majority_vote, nearest_neighbors
 from ..operators.sampling import train_test_split
 from ..operators.scaling import apply_minmax, fit_minmax, fitted_row
 
@@ -47,8 +47,12 @@ def holdout(
     seed: int = 42,
     scale: bool = True,
     check_training: bool = True,
+    distance: DistanceFn | None = None,
 ) -> Holdout:
-    """Split ``rows`` (id, features, label) by u(id, seed), scale, classify the test rows and score them."""
+    """Split ``rows`` (id, features, label) by u(id, seed), scale, classify the test rows and score them.
+
+    Neighbours are ranked by ``distance``, Euclidean unless given.
+    """
     split = train_test_split(rows, train_fraction, seed)
     train = split.where(F.col("split") == "train").select("id", "features", "label")
     test = split.where(F.col("split") == "test").select("id", "features", "label")
@@ -58,7 +62,7 @@ def holdout(
         train, test = (apply_minmax(side, stats, dims) for side in (train, test))
     elif check_training and train.limit(1).count() == 0:
         raise EmptyTrainingError("the training set is empty")
-    nn = nearest_neighbors(train, test.select("id", "features"), k, dims)
+    nn = nearest_neighbors(train, test.select("id", "features"), k, dims, distance=distance)
     votes = majority_vote(nn)
     predictions = votes.join(test.select("id", "label"), on="id", how="inner").select("id", "label", "prediction")
     report = class_report(predictions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import holdout, public_report, read_table
+from .common import Holdout, holdout, public_report, read_table
 
 DIMS = 3
 K = 5
@@ -41,10 +41,15 @@ def customer_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.select("c_custkey", "features")
 
 
-def customer_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out 5-NN prediction of the market segment, scored per segment."""
+def segment_run(spark: SparkSession, data_dir: str) -> Holdout:
+    """The hold-out experiment on market segments."""
     feats = order_features(read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "orders"))
     rows = feats.where(F.col("c_mktsegment").isNotNull()).select(
         F.col("c_custkey").alias("id"), "features", F.col("c_mktsegment").alias("label")
     )
-    return public_report(holdout(rows, DIMS, k=K).report)
+    return holdout(rows, DIMS, k=K)
+
+
+def customer_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out 5-NN prediction of the market segment, scored per segment."""
+    return public_report(segment_run(spark, data_dir).report)

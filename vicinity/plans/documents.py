@@ -7,12 +7,14 @@ lower-case code points) in the whole text; length counts code points.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.vectors import cosine, manhattan
 from ..operators import tuning
-from .common import cross_validation, holdout, public_report, read_table
+from .common import REPORT_COLUMNS, Holdout, cross_validation, holdout, public_report, read_table
 
 LETTERS = ("a", "e", "i", "o", "u", "h")
 DIMS = len(LETTERS)
@@ -37,9 +39,21 @@ def _language_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return letter_features(docs, keep=["lang"]).select(F.col("doc_id").alias("id"), "features", F.col("lang").alias("label"))
 
 
+def language_run(spark: SparkSession, data_dir: str, **search) -> Holdout:
+    """The hold-out experiment on languages; ``search`` may name another ``distance``."""
+    return holdout(_language_rows(spark, data_dir), DIMS, k=K, **search)
+
+
 def document_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out 5-NN prediction of the language, scored per language."""
-    return public_report(holdout(_language_rows(spark, data_dir), DIMS, k=K).report)
+    return public_report(language_run(spark, data_dir).report)
+
+
+def document_language_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language report under Euclidean, Manhattan and cosine distance, to see which tells languages apart best."""
+    distances = {"euclidean": None, "manhattan": lambda a, b: manhattan(a, b, DIMS), "cosine": lambda a, b: cosine(a, b, DIMS)}
+    reports = [language_run(spark, data_dir, distance=d).report.select(F.lit(name).alias("distance"), *REPORT_COLUMNS) for name, d in distances.items()]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def document_language_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +74,16 @@ def _label_rows(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     )
 
 
+def label_run(spark: SparkSession, data_dir: str, column: str) -> Holdout:
+    """The hold-out experiment on one of the 0/1 labels of documents, ``quality`` or ``toxic``."""
+    return holdout(_label_rows(spark, data_dir, column), DIMS, k=K)
+
+
 def document_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out 5-NN prediction of the 0/1 quality label, scored per class."""
-    return public_report(holdout(_label_rows(spark, data_dir, "quality"), DIMS, k=K).report)
+    return public_report(label_run(spark, data_dir, "quality").report)
 
 
 def document_toxic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out 5-NN prediction of the 0/1 toxic label, scored per class."""
-    return public_report(holdout(_label_rows(spark, data_dir, "toxic"), DIMS, k=K).report)
+    return public_report(label_run(spark, data_dir, "toxic").report)

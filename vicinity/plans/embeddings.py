@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tuning
-from .common import checked_vectors, holdout, public_report, read_table
+from .common import Holdout, checked_vectors, holdout, public_report, read_table
 
 K = 5
 
@@ -22,24 +22,25 @@ def vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     return checked_vectors(rows)
 
 
-def _run(spark: SparkSession, data_dir: str):
+def embeddings_run(spark: SparkSession, data_dir: str) -> Holdout:
+    """The hold-out experiment on the embedding vectors."""
     rows, dims = vectors(spark, data_dir)
     return holdout(rows, dims, k=K)
 
 
 def embeddings_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per integer label: support, precision, recall, f1, accuracy of the hold-out vote."""
-    return public_report(_run(spark, data_dir).report)
+    return public_report(embeddings_run(spark, data_dir).report)
 
 
 def embeddings_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted label of every held-out vector next to its true label."""
-    return _run(spark, data_dir).predictions.select("id", "label", "prediction")
+    return embeddings_run(spark, data_dir).predictions.select("id", "label", "prediction")
 
 
 def embeddings_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest training vectors of every held-out vector, ranked."""
-    return _run(spark, data_dir).neighbors
+    return embeddings_run(spark, data_dir).neighbors
 
 
 def embeddings_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..functions.hashing import unit_hash
 from ..functions.text import parse_amount, trim_space
 from ..operators import tuning
 from ..operators.folds import assign_folds, inclusive_range_folds
@@ -33,7 +34,7 @@ from ..operators.sampling import (
 )
 from ..operators.scaling import apply_minmax, fit_minmax, fitted_row, minmax_long
 from ..session import new_run_dir
-from ..sources.export import classify_lines, company_rows, export_line_ids, quarantine_rows, split_lines
+from ..sources.export import COMPANIES, LineLayout, classify_lines, company_rows, export_line_ids, quarantine_rows, split_lines
 from ..sources.files import read_export_files
 from ..sources.results import read_csv_table, read_curve_files, write_csv_table, write_curve_files
 from ..streaming.arrivals import first_deliveries, parse_deliveries
@@ -41,6 +42,8 @@ from .common import EmptyTrainingError, Holdout, holdout, public_report, read_ta
 
 DIMS = 6
 FIRST_FUNDING_FIELD = 16
+#: Companies by market, with convertible notes, angel and private-equity money besides the usual figures.
+MARKETS = LineLayout(numbers=(11, 18, 19, 32, 33, 20, 24, 26), label=4)
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 1
 TRAIN_FRACTION = 0.5
@@ -61,9 +64,9 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(read_table(spark, data_dir, "funding_lines"))
 
 
-def classified(lines: DataFrame) -> DataFrame:
-    """Every export line with its id, fields, kind and parsed company values."""
-    return classify_lines(export_line_ids(lines))
+def classified(lines: DataFrame, layout: LineLayout = COMPANIES) -> DataFrame:
+    """Every export line with its id, fields, kind and parsed company values, from the fields that ``layout`` names."""
+    return classify_lines(export_line_ids(lines), layout=layout)
 
 
 def companies(lines: DataFrame) -> DataFrame:
@@ -120,9 +123,9 @@ def write_companies(classified: DataFrame, out_dir: str, place: Sequence[str] =
     return c.sparkSession.read.parquet(f"{out_dir}/companies")
 
 
-def load_companies(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def load_companies(spark: SparkSession, lines: DataFrame, out_dir: str, layout: LineLayout = COMPANIES) -> DataFrame:
     """Number and classify export lines and write their companies and quarantine; return the companies."""
-    return write_companies(classified(lines), out_dir)
+    return write_companies(classified(lines, layout), out_dir)
 
 
 def load_company_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -254,6 +257,12 @@ def funding_holdout_report_unscaled(spark: SparkSession, data_dir: str) -> DataF
     return public_report(main_holdout(export_lines(spark, data_dir), scale=False).report)
 
 
+def funding_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's market predicted from nine funding figures: the hold-out report over all companies."""
+    rows = load_companies(spark, export_lines(spark, data_dir), new_run_dir(spark, "markets"), MARKETS)
+    return public_report(holdout(rows, 1 + len(MARKETS.numbers), k=K, train_fraction=TRAIN_FRACTION, seed=SPLIT_SEED).report)
+
+
 def class_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored classes: distinct true labels of the main run's test rows."""
     split = train_test_split(sample(export_lines(spark, data_dir)), TRAIN_FRACTION, SPLIT_SEED)
@@ -277,8 +286,6 @@ def funding_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sampled = (F.col("kind") == "company") & (
         F.col("id").isNotNull()
     )
-    from ..functions.hashing import unit_hash
-
     in_sample = sampled & (unit_hash("id", SAMPLE_SEED) < SAMPLE_FRACTION)
     in_train = in_sample & (unit_hash("id", SPLIT_SEED) < TRAIN_FRACTION)
     row = c.agg(
@@ -419,6 +426,33 @@ def funding_metric_curve_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_curve_files(spark, f"{folder}/files")
 
 
+# ---------------------------------------------------------------- how much the sample matters
+
+
+def funding_holdout_seed_spread(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
+    """Accuracy of the main run under ``runs`` pairs of sample and split seeds, the first being its own.
+
+    All runs are groups of one search. A run without training companies has no accuracy.
+    """
+    comp = load_companies(spark, export_lines(spark, data_dir), new_run_dir(spark, "seeds"))
+    draws = [F.when(unit_hash("id", SAMPLE_SEED + r) < SAMPLE_FRACTION, F.struct(F.lit(r).alias("run"), (unit_hash("id", SPLIT_SEED + r) < TRAIN_FRACTION).alias("trains"))) for r in range(runs)]
+    folder = new_run_dir(spark, "seed-samples")
+    comp.select("id", "features", "label", F.inline(F.array_compact(F.array(*draws)))).write.parquet(folder)
+    drawn = spark.read.parquet(folder)
+    train, test = drawn.where("trains"), drawn.where("not trains")
+    stats = fit_minmax(train, DIMS, by=["run"])
+    scaled, asked = (apply_minmax(side, stats, DIMS, by=["run"]) for side in (train, test))
+    votes = majority_vote(nearest_neighbors(scaled, asked.select("run", "id", "features"), K, DIMS, by=["run"]), by=["run"])
+    right = votes.join(test, ["run", "id"]).groupBy("run").agg(F.count_if(F.col("label") == F.col("prediction")).alias("right"))
+    sizes = drawn.groupBy("run").agg(F.count_if("trains").alias("n_train"), F.count_if(~F.col("trains")).alias("n_test"))
+    every = spark.range(runs).select(F.col("id").cast("int").alias("run")).join(sizes, "run", "left").join(right, "run", "left").fillna(0)
+    n_correct = F.when(F.col("n_train") > 0, F.col("right"))
+    share = F.when(F.col("n_test") == 0, n_correct.cast("double")).otherwise(n_correct / F.greatest("n_test", F.lit(1)))
+    return every.select(
+        (F.col("run") + SPLIT_SEED).alias("split_seed"), (F.col("run") + SAMPLE_SEED).alias("sample_seed"), "n_train", "n_test", n_correct.alias("n_correct"), share.alias("accuracy")
+    )
+
+
 # ---------------------------------------------------------------- checks over time and of new arrivals
 
 

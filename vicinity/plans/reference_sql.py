@@ -70,9 +70,9 @@ fields AS (
 )"""
 
 
-def _classified_ctes(table: str, keys: str, ids: str) -> str:
+def _classified_ctes(table: str, keys: str, ids: str, numbers: tuple[int, ...] = (11, 18, 19, 32, 33), label: int = 6) -> str:
     """CTEs ending in ``classified`` (fields, kind, name, features, label) joined to ``ids``."""
-    nums = {11: "n11", 18: "n18", 19: "n19", 32: "n32", 33: "n33"}
+    nums = {p: f"n{p}" for p in numbers}
     num_cols = ",\n         ".join(f"{_number(f'fields[{p + 1}]')} AS {n}" for p, n in nums.items())
     any_bad = " OR ".join(f"{n} IS NULL" for n in nums.values())
     return f"""{_fields_ctes(table, keys)},
@@ -91,8 +91,8 @@ classified AS (
               WHEN {any_bad} THEN 'bad_number'
               ELSE 'company' END AS kind,
          fields[2] AS name,
-         [amount, n11, n18, n19, n32, n33] AS features,
-         fields[7] AS label
+         [amount, {', '.join(nums.values())}] AS features,
+         fields[{label + 1}] AS label
   FROM parsed
 )"""
 
@@ -121,6 +121,15 @@ def _distance(a: str, b: str, dims: int) -> str:
     return f"sqrt({terms})"
 
 
+def _manhattan(a: str, b: str, dims: int) -> str:
+    return "(" + " + ".join(f"abs({a}[{i}] - {b}[{i}])" for i in range(1, dims + 1)) + ")"
+
+
+def _cosine(a: str, b: str, dims: int) -> str:
+    dot, aa, bb = ("(" + " + ".join(f"{x}[{i}] * {y}[{i}]" for i in range(1, dims + 1)) + ")" for x, y in ((a, b), (a, a), (b, b)))
+    return f"CASE WHEN {aa} = 0 AND {bb} = 0 THEN 0.0 WHEN {aa} = 0 OR {bb} = 0 THEN 1.0 ELSE 1.0 - {dot} / sqrt({aa} * {bb}) END"
+
+
 def _stats(train: str, dims: int, group: str = "") -> str:
     g = f"{group}, " if group else ""
     lo = ", ".join(f"min(f[{i}])" for i in range(1, dims + 1))
@@ -129,7 +138,7 @@ def _stats(train: str, dims: int, group: str = "") -> str:
     return f"SELECT {g}[{lo}] AS lo, [{hi}] AS hi FROM {train}{gb}"
 
 
-def holdout_ctes(rows: str, dims: int, k: int = 5, scale: bool = True) -> str:
+def holdout_ctes(rows: str, dims: int, k: int | str = 5, scale: bool = True, distance=_distance, seed: int = 42) -> str:
     """CTEs over ``rows`` (id, f, label) ending in nn, preds, scored and report."""
     if scale:
         scaled = f"""stats AS ({_stats('train_raw', dims)}),
@@ -139,13 +148,13 @@ test AS (SELECT id, {_scale_list('f', dims)} AS f, label FROM test_raw, stats)""
         scaled = """train AS (SELECT * FROM train_raw),
 test AS (SELECT * FROM test_raw)"""
     return f"""split_rows AS (
-  SELECT *, CASE WHEN {_u('id', 42)} < 0.5 THEN 'train' ELSE 'test' END AS split FROM {rows}
+  SELECT *, CASE WHEN {_u('id', seed)} < 0.5 THEN 'train' ELSE 'test' END AS split FROM {rows}
 ),
 train_raw AS (SELECT id, f, label FROM split_rows WHERE split = 'train'),
 test_raw AS (SELECT id, f, label FROM split_rows WHERE split = 'test'),
 {scaled},
 pairs AS (
-  SELECT q.id, t.id AS neighbor_id, t.label AS neighbor_label, {_distance('q.f', 't.f', dims)} AS distance
+  SELECT q.id, t.id AS neighbor_id, t.label AS neighbor_label, {distance('q.f', 't.f', dims)} AS distance
   FROM test q CROSS JOIN train t
 ),
 nn AS (
@@ -516,3 +525,98 @@ SEGMENT_REPORT_SQL = _with(
 )""",
     holdout_ctes("segment_rows", 3),
 ) + "\nSELECT label, support, precision, recall, f1, accuracy FROM report"
+
+# ---------------------------------------------------------------- other records, distances and neighbour counts
+
+MARKET_REPORT_SQL = _with(
+    LINE_IDS,
+    _classified_ctes("funding_lines", "file_name, line_no", "line_ids", (11, 18, 19, 32, 33, 20, 24, 26), 4),
+    "market_rows AS (SELECT id, features AS f, label FROM classified WHERE kind = 'company')",
+    holdout_ctes("market_rows", 9),
+) + "\nSELECT label, support, precision, recall, f1, accuracy FROM report"
+
+LANGUAGE_DISTANCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS distance, * FROM ("
+    + _with(LETTER_FEATURES, LANGUAGE_ROWS, holdout_ctes("language_rows", 6, distance=distance))
+    + "\nSELECT label, support, precision, recall, f1, accuracy FROM report)"
+    for name, distance in (("euclidean", _distance), ("manhattan", _manhattan), ("cosine", _cosine))
+)
+
+SPECIMEN_TUNED_REPORT_SQL = f"""WITH chosen AS (
+  SELECT neighbors FROM (
+    {_with(SPECIMEN_BASE, f"tuning_rows AS (SELECT * FROM labelled WHERE {_u('id', 42)} < 0.5)", sweep_ctes("tuning_rows", 4))}
+    SELECT neighbors::INTEGER AS neighbors, count_if(label = prediction) AS n FROM scored GROUP BY ALL
+  ) ORDER BY n DESC, neighbors LIMIT 1
+)
+SELECT r.label, c.neighbors, r.support, r.precision, r.recall, r.f1, r.accuracy FROM chosen c, (
+  {_with(SPECIMEN_BASE, holdout_ctes("labelled", 4, "(SELECT neighbors FROM chosen)"))}
+  SELECT * FROM report
+) r"""
+
+_MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
+
+
+def _apart(m: str) -> str:
+    span = f"nullif(s.hi_{m} - s.lo_{m}, 0)"
+    return f"((a.{m} - s.lo_{m}) / {span} - (d.{m} - s.lo_{m}) / {span})"
+
+
+_KNOWN = " + ".join(f"coalesce({_apart(m)} * {_apart(m)}, 0)" for m in _MEASURES)
+
+FILL_MISSING_SQL = f"""WITH clean AS (
+  SELECT specimen_id, {", ".join(f"CASE WHEN isfinite({m}) THEN {m}::DOUBLE END AS {m}" for m in _MEASURES)} FROM specimens
+),
+asked AS (SELECT *, {" + ".join(f"({m} IS NULL)::INTEGER" for m in _MEASURES)} AS n_filled FROM clean),
+donors AS (SELECT * FROM asked WHERE n_filled = 0),
+spans AS (SELECT {", ".join(f"min({m}) AS lo_{m}, max({m}) AS hi_{m}, avg({m}) AS mean_{m}" for m in _MEASURES)} FROM donors),
+near AS (
+  SELECT a.specimen_id, {", ".join(f"d.{m}" for m in _MEASURES)}
+  FROM asked a, donors d, spans s WHERE a.n_filled BETWEEN 1 AND 3
+  QUALIFY row_number() OVER (PARTITION BY a.specimen_id ORDER BY sqrt({_KNOWN}), d.specimen_id) <= 5
+),
+means AS (SELECT specimen_id, {", ".join(f"avg({m}) AS {m}" for m in _MEASURES)} FROM near GROUP BY ALL)
+SELECT a.specimen_id, {", ".join(f"coalesce(a.{m}, n.{m}, s.mean_{m}) AS {m}" for m in _MEASURES)}, a.n_filled
+FROM asked a CROSS JOIN spans s LEFT JOIN means n USING (specimen_id)"""
+
+SEED_SPREAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT {42 + r} AS split_seed, {1 + r} AS sample_seed, * FROM ("
+    + _with(
+        FUNDING_BASE,
+        f"drawn AS (SELECT id, features AS f, label FROM companies WHERE {_u('id', 1 + r)} < 0.01)",
+        holdout_ctes("drawn", 6, seed=42 + r),
+    )
+    + """
+SELECT (SELECT count(*) FROM train_raw) AS n_train, count(*) AS n_test, count_if(label = prediction)::BIGINT AS n_correct,
+       count_if(label = prediction) / count(*) AS accuracy
+FROM scored)"""
+    for r in range(10)
+)
+
+_BASELINE_RUNS = {
+    "funding_holdout_report": _FUNDING_HOLDOUT,
+    "specimen_holdout_report": _SPECIMEN_HOLDOUT,
+    "document_language_report": LANGUAGE_REPORT_SQL.rpartition("\nSELECT")[0],
+    "document_quality_report": QUALITY_REPORT_SQL.rpartition("\nSELECT")[0],
+    "document_toxic_report": TOXIC_REPORT_SQL.rpartition("\nSELECT")[0],
+    "embeddings_holdout_report": _EMBEDDING_HOLDOUT,
+    "customer_segment_report": SEGMENT_REPORT_SQL.rpartition("\nSELECT")[0],
+}
+
+HOLDOUT_BASELINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, * FROM ({ctes},\n"
+    + """guess AS (SELECT label FROM train_raw GROUP BY label ORDER BY count(*) DESC, label LIMIT 1)
+SELECT count(*) AS n_test, count_if(s.label = prediction) / count(*) AS accuracy, any_value(g.label)::VARCHAR AS baseline_label,
+       count_if(s.label = g.label) / count(*) AS baseline_accuracy, count_if(s.label = prediction) > count_if(s.label = g.label) AS beats_baseline
+FROM scored s, guess g)"""
+    for name, ctes in _BASELINE_RUNS.items()
+)
+
+DELIVERY_DAYS_SQL = """WITH files AS (SELECT source_file, min(arrived_at) AS first_at FROM funding_arrivals GROUP BY ALL),
+marked AS (
+  SELECT arrived_at, arrived_at > first_at + INTERVAL 1 HOUR AS late,
+         row_number() OVER (PARTITION BY source_file, line_no ORDER BY arrived_at) = 1 AS new
+  FROM funding_arrivals JOIN files USING (source_file)
+)
+SELECT (arrived_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n_deliveries, count_if(new)::BIGINT AS n_new,
+       count_if(NOT new)::BIGINT AS n_repeated, count_if(new AND late)::BIGINT AS n_late
+FROM marked GROUP BY day"""

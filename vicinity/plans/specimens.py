@@ -7,6 +7,8 @@ left out. The whole labelled table is used: nothing is sampled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ..operators.sampling import train_test_split
 from ..operators.scaling import apply_minmax, fit_minmax, fitted_row
 from ..session import new_run_dir
 from ..sources.results import write_curve_files
-from .common import cross_validation, holdout, public_report, read_table
+from .common import Holdout, cross_validation, holdout, public_report, read_table
 
 DIMS = 4
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -71,9 +73,9 @@ def restrict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.join(train.select("id"), on="id", how="left_semi")
 
 
-def specimen_run(spark: SparkSession, data_dir: str):
+def specimen_run(spark: SparkSession, data_dir: str, k: int = K) -> Holdout:
     """The specimen hold-out experiment."""
-    return holdout(labelled(spark, data_dir), DIMS, k=K, train_fraction=TRAIN_FRACTION, seed=SPLIT_SEED)
+    return holdout(labelled(spark, data_dir), DIMS, k=k, train_fraction=TRAIN_FRACTION, seed=SPLIT_SEED)
 
 
 def specimen_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +142,63 @@ def specimen_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
     doubtful = majority_vote(others).join(labels, "id").join(rows.select("id", "label"), "id").where("prediction != label")
     own = F.size(F.filter("near", lambda x: x == F.col("label"))).cast("int")
     return doubtful.select("id", "label", "prediction", F.col("votes").alias("n_votes"), own.alias("n_own_votes"))
+
+
+def specimen_tuned_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out report with the neighbour count that cross-validation on the training specimens chooses.
+
+    Test specimens have no part in the choice. Fewer than two training specimens are an error.
+    """
+    train = train_test_split(labelled(spark, data_dir), TRAIN_FRACTION, SPLIT_SEED).where("split = 'train'")
+    k = tuning.best_neighbors(tuning.fold_predictions(tuning.make_folds(train), DIMS, range(1, 11)))
+    report = public_report(specimen_run(spark, data_dir, k).report)
+    return report.select("label", F.lit(k).alias("neighbors"), *report.columns[1:])
+
+
+def fill_missing(rows: DataFrame, id_col: str, columns: Sequence[str], k: int = K) -> DataFrame:
+    """Replace missing values of ``columns`` by the mean over the ``k`` complete rows that are most alike.
+
+    Null, NaN and infinite values are missing. Likeness is the Euclidean distance over a
+    row's known values, scaled by the complete rows. A row without any known value gets
+    the means of all complete rows; without complete rows missing values become null.
+    Returns the id, the columns as doubles and ``n_filled``. Ids must be unique.
+
+    Rows that lack the same columns are one group of a single search, in which the
+    missing positions count as zero on both sides.
+    """
+    dims = len(columns)
+    values = [F.col(c).cast("double") for c in columns]
+    usable = [F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v) for v in values]
+    rows = rows.select(F.col(id_col).alias("id"), F.array(*usable).alias("features"))
+    rows = rows.withColumn("lacks", sum((F.when(F.col("features")[i].isNull(), 2**i).otherwise(0) for i in range(dims)), F.lit(0)))
+    donors, asked = rows.where("lacks = 0"), rows.where("lacks > 0")
+    means = donors.agg(*[F.avg(F.col("features")[i]) for i in range(dims)]).first()
+    if means[0] is None:
+        filled = asked.select("id", F.lit(None).cast("array<double>").alias("mean"))
+    else:
+        stats = fitted_row(fit_minmax(donors, dims))
+
+        def compared(df: DataFrame) -> DataFrame:
+            known = [F.when(F.col("lacks").bitwiseAND(2**i) == 0, F.col("features")[i]).otherwise(0.0) for i in range(dims)]
+            return df.withColumn("features", F.array(*known))
+
+        nothing = 2**dims - 1
+        kinds = [r[0] for r in asked.where(F.col("lacks") < nothing).select("lacks").distinct().collect()]
+        scaled = apply_minmax(donors.withColumn("label", F.col("features")), stats, dims)
+        copies = compared(scaled.withColumn("lacks", F.explode(F.array(*map(F.lit, kinds)).cast("array<int>"))))
+        query = compared(apply_minmax(asked.where(F.col("lacks") < nothing), stats, dims))
+        near = nearest_neighbors(copies, query, k, dims, by=["lacks"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbor_label"))).alias("near"))
+
+        def mean(i: int):
+            return F.aggregate("near", F.lit(0.0), lambda total, x: total + x["neighbor_label"][i]) / F.size("near")
+
+        filled = near.select("id", F.array(*map(mean, range(dims))).alias("mean"))
+        filled = filled.unionByName(asked.where(F.col("lacks") == nothing).select("id", F.array(*map(F.lit, means)).alias("mean")))
+    done = [F.coalesce(F.col("features")[i], F.col("mean")[i]).alias(c) for i, c in enumerate(columns)]
+    n_filled = F.when(F.col("mean").isNull(), 0).otherwise(F.bit_count("lacks")).cast("int").alias("n_filled")
+    return rows.join(filled, "id", "left").select(F.col("id").alias(id_col), *done, n_filled)
+
+
+def specimen_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All specimens with their missing measurements filled in from the five most similar complete ones."""
+    return fill_missing(read_table(spark, data_dir, "specimens"), "specimen_id", MEASUREMENTS)
