@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
 
+#: Spark's setting for deleting a query's shuffle files when it ends, instead of when the driver collects its garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Parquet tables of one run under the shared folder.
 
     Writing a table cuts its lineage and survives lost executors. Reading it back
     also gives the optimizer its true size, so that only tables that measured
-    small are broadcast.
+    small are broadcast. The shuffle files of a table's plan are deleted once it is
+    written, so the disk never holds those of several steps.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -21,7 +25,13 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return the written table."""
-        df.write.option("compression", "zstd").parquet(f"{self.path}/{name}")
+        conf = self.spark.conf
+        before = conf.get(DROP_SHUFFLES, "false")
+        conf.set(DROP_SHUFFLES, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(f"{self.path}/{name}")
+        finally:
+            conf.set(DROP_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
     def drop(self, name: str) -> None:
