@@ -24,16 +24,17 @@ def _word_hashes(words: Column) -> Column:
     return F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w))))
 
 
-def _seeds(words: Column) -> Column:
+def _seeds(words: Column, masks: tuple[str, ...] = SEED_MASKS) -> Column:
     """An array of (``at``, ``seeds``) for the masked windows at every position of an array of word hashes."""
-    starts = F.sequence(F.lit(0), F.size(words) - SPAN)
+    span = len(masks[0])
+    starts = F.sequence(F.lit(0), F.size(words) - span)
 
     def masked(at: Column) -> Column:
-        picked = [[F.get(words, at + i) for i, used in enumerate(mask) if used == "1"] for mask in SEED_MASKS]
+        picked = [[F.get(words, at + i) for i, used in enumerate(mask) if used == "1"] for mask in masks]
         return F.struct(at.alias("at"), F.array(*[F.xxhash64(F.lit(n), *p) for n, p in enumerate(picked)]).alias("seeds"))
 
     none = F.array().cast("array<struct<at:int,seeds:array<bigint>>>")
-    return F.when(F.size(words) >= SPAN, F.transform(starts, masked)).otherwise(none)
+    return F.when(F.size(words) >= span, F.transform(starts, masked)).otherwise(none)
 
 
 def _best_stretch(a: Column, b: Column) -> Column:
@@ -65,21 +66,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: int =
     ``benchmark``; further columns are ignored. Returns one row per document and
     item: ``doc_id``, ``row_key``, ``item_id``, the place of the stretch in words
     (``start``, ``length``) and ``score``, its equal words less its differing ones,
-    at least ``least_score``. Null texts and items of fewer than twelve words match
-    nothing; items of equal text each get their rows, repeated rows get one.
+    at least ``least_score``. Items of fewer than twelve words are found by
+    ``least_score`` equal words in a row, which any match of theirs has at the default. Null texts and
+    items with fewer words than that score match nothing; items of equal text each get
+    their rows, repeated rows get one.
     """
     scratch = Scratch(docs.sparkSession, "benchmark")
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).distinct().where(F.size("words") >= SPAN)
+    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).distinct().where(F.size("words") >= least_score)
     texts = items.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"), F.count("*").alias("n"))
     texts = scratch.keep(texts.select("words", "item_ids", F.xxhash64("words").alias("passage")), "items")
     seeds = texts.select("passage", F.size("words").alias("passage_words"), _word_hashes(F.col("words")).alias("words"))
-    seeds = seeds.select("passage", "passage_words", F.explode(_seeds(F.col("words"))).alias("s"))
+    whole = ("1" * least_score,)
+    short = least_score < SPAN and not texts.where(F.size("words") < SPAN).isEmpty()
+    of_item = F.when(F.col("passage_words") < SPAN, _seeds(F.col("words"), whole)).otherwise(_seeds(F.col("words")))
+    seeds = seeds.select("passage", "passage_words", F.explode(of_item).alias("s"))
     seeds = scratch.keep(seeds.select("passage", "passage_words", F.col("s.at").alias("passage_at"), F.explode("s.seeds").alias("seed")).distinct(), "seeds")
     few = seeds.count() <= BROADCAST_SEEDS
 
     rows = docs.select("doc_id", "text", row_key().alias("row_key"))
     windows = rows.select("row_key", _word_hashes(plain_words(F.col("text"))).alias("words"))
-    windows = windows.select("row_key", F.explode(_seeds(F.col("words"))).alias("s"))
+    of_text = F.concat(_seeds(F.col("words")), _seeds(F.col("words"), whole)) if short else _seeds(F.col("words"))
+    windows = windows.select("row_key", F.explode(of_text).alias("s"))
     windows = windows.select("row_key", F.col("s.at").alias("at"), F.explode("s.seeds").alias("seed"))
     hits = windows.join(F.broadcast(seeds) if few else seeds, "seed")
     lines = hits.select("row_key", "passage", "passage_words", (F.col("at") - F.col("passage_at")).alias("shift")).distinct()
