@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from vicinity.operators.neighbors import blocked_neighbors, build_index
+from vicinity.operators.neighbors import DISTANCES, blocked_neighbors, build_index, nearest_neighbors
 from vicinity.operators.pivot_kernels import PivotTree, near_cells, nearest_in_block
 
 ROW = "id long, features array<double>, label string"
@@ -79,3 +80,30 @@ def test_pivots_compared_grow_far_slower_than_pivots():
         assert want <= set(zip(rows.tolist(), cols.tolist()))
         compared.append(count / len(query))
     assert compared[1] < 12 * compared[0] and compared[1] < 10_000 / 10
+
+
+@pytest.mark.parametrize("distance", list(DISTANCES))
+def test_named_distances_are_exact_over_many_cells(spark, distance):
+    rng = np.random.default_rng(4)
+    train, query = rng.integers(0, 9, (700, 3)).astype(float), rng.integers(0, 9, (150, 3)).astype(float)
+    train[:90], query[:40], query[40] = train[0], train[0], 0.0
+    sides = [spark.createDataFrame([(i, x.tolist(), "a") for i, x in enumerate(side)], ROW) for side in (train, query)]
+    pairs = sides[1].join(sides[0].select(F.col("id").alias("other"), F.col("features").alias("f")))
+    all_pairs: dict[int, list] = {}
+    for r in pairs.select("id", "other", DISTANCES[distance](F.col("features"), F.col("f"), 3).alias("d")).collect():
+        all_pairs.setdefault(r["id"], []).append((r["d"], r["other"]))
+    got: dict[int, list] = {}
+    sizes = {"cell_rows": 40, "block_rows": 30, "part_rows": 20, "broadcast_bytes": 0}
+    for r in nearest_neighbors(*sides, k=6, dims=3, distance=distance, **sizes).orderBy("rank").collect():
+        got.setdefault(r["id"], []).append((r["distance"], r["neighbor_id"]))
+    assert got == {i: sorted(found)[:6] for i, found in all_pairs.items()}
+
+
+def test_a_query_goes_only_to_cells_that_can_hold_a_nearer_row(spark):
+    x = np.random.default_rng(5).random((4000, 2))
+    rows = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(x)], ROW)
+    index = build_index(rows, 3, 2, cell_rows=100, broadcast_bytes=0)
+    seen = []
+    index.split_hot_cells = lambda blocks, split=index.split_hot_cells: (seen.append(blocks.count()), split(blocks))[1]
+    assert index.search(rows).count() == 12_000
+    assert seen[0] == 4000 and seen[1] < 4000
