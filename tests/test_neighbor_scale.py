@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vicinity.operators import pivot_kernels
 from vicinity.operators.neighbors import DISTANCES, blocked_neighbors, build_index, nearest_neighbors
 from vicinity.operators.pivot_kernels import PivotTree, near_cells, nearest_in_block
 
@@ -107,3 +108,17 @@ def test_a_query_goes_only_to_cells_that_can_hold_a_nearer_row(spark):
     index.split_hot_cells = lambda blocks, split=index.split_hot_cells: (seen.append(blocks.count()), split(blocks))[1]
     assert index.search(rows).count() == 12_000
     assert seen[0] == 4000 and seen[1] < 4000
+
+
+def test_rows_far_from_all_others_are_compared_in_bounded_steps(monkeypatch):
+    rng = np.random.default_rng(6)
+    train, query = rng.random((30_000, 3)) * 1e-3, rng.random((130, 3)) + 5.0
+    query[:40] = rng.random((40, 3)) * 1e-3
+    sizes, added_up = [], pivot_kernels._pair_distances
+    monkeypatch.setattr(pivot_kernels, "_pair_distances", lambda a, b, metric: (sizes.append(len(a)), added_up(a, b, metric))[1])
+    found: dict[int, list] = {}
+    for i, j, _ in pivot_kernels.k_closest(query, train, np.arange(len(train)), 5, "euclidean", np.full(len(query), np.inf)):
+        for row, near in zip(i.tolist(), j.tolist(), strict=True):
+            found.setdefault(row, []).append(near)
+    assert [found[i] for i in range(len(query))] == _best(train, query, 5)
+    assert max(sizes) < 100_000
