@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import collections
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from vicinity.llm import repeated_bytes
-from vicinity.llm.repeated_bytes import remove_repeated_bytes
+from vicinity.llm.repeated_bytes import find_runs, remove_repeated_bytes
 
 
 def _plain(texts: list[str | None], length: int) -> list[tuple]:
@@ -56,3 +60,16 @@ def test_empty_and_short_tables(spark):
     docs = spark.createDataFrame([(None, None), (1, "short")], "doc_id long, text string")
     assert {tuple(r)[:4] for r in remove_repeated_bytes(docs).collect()} == {(None, 0, 0, 0), (1, 5, 0, 0)}
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_memory_for_names_does_not_grow_with_the_batch():
+    data = np.random.default_rng(4).integers(97, 123, (800, 5000), dtype=np.uint8)
+    texts = [row.tobytes().decode() for row in data]
+    rows = pa.StructArray.from_arrays([pa.array(range(800)), pa.array(texts)], names=["doc_id", "text"])
+    batch = pa.RecordBatch.from_arrays([rows, pa.array(np.zeros(800, np.int64)), pa.array(np.arange(800))], names=["row", "file", "at"])
+    tracemalloc.start()
+    starts = sum(pc.sum(found["starts"]).as_py() for found in find_runs(200)([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert starts == 800 * 4801
+    assert most < 120_000_000
