@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from vicinity.plans import documents
+from vicinity.plans import documents, specimens
 
 
 @pytest.mark.parametrize(
@@ -12,6 +12,7 @@ from vicinity.plans import documents
     [
         (documents.language_run, "documents"),
         (lambda spark, folder: documents.label_run(spark, folder, "quality"), "documents"),
+        (specimens.specimen_run, "specimen_labels"),
     ],
 )
 def test_scoring_does_not_read_the_source_tables_again(spark, sf0001, job, table):
