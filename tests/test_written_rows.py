@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from vicinity.plans import documents, specimens
+from vicinity.plans import customers, documents, specimens
 
 
 @pytest.mark.parametrize(
@@ -13,6 +13,7 @@ from vicinity.plans import documents, specimens
         (documents.language_run, "documents"),
         (lambda spark, folder: documents.label_run(spark, folder, "quality"), "documents"),
         (specimens.specimen_run, "specimen_labels"),
+        (customers.segment_run, "orders"),
     ],
 )
 def test_scoring_does_not_read_the_source_tables_again(spark, sf0001, job, table):
